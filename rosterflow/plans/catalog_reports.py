@@ -287,3 +287,18 @@ def dedupe_catalog_entries(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 DEDUPE_CATALOG_ENTRIES_SQL = "SELECT DISTINCT * FROM catalog_entries"
+
+
+# --- identities -------------------------------------------------------------------------------
+
+def character_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group characters of all endpoints into identities linked through shared English names."""
+    from rosterflow.functions.text import fold
+    from rosterflow.operators.identity import connected_components
+
+    edges = (_entries(spark, data_dir)
+             .where(F.col("id").isNotNull() & F.col("god_name_EN").isNotNull())
+             .select("source_id", "id", fold(F.col("god_name_EN")).alias("name_key")))
+    comps = connected_components(edges, ["source_id", "id"], "name_key")
+    return comps.select("source_id", "id", F.col("rep.source_id").alias("rep_source_id"),
+                        F.col("rep.id").alias("rep_id"), F.col("size").cast("bigint").alias("size"))
