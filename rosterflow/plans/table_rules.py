@@ -144,3 +144,24 @@ def create_catalog_table(spark: SparkSession, data_dir: str, table: str | None =
     R.create_table(spark, contract, table, location)
     R.create_table(spark, contract, table, location)
     return R.describe_table(spark, table)
+
+
+def _reasons_sql(required: list[str], limits: dict[str, int], with_key: bool) -> str:
+    items = [f"CASE WHEN e.{c} IS NULL THEN 'required:{c}' END" for c in required]
+    items += [f"CASE WHEN length(rtrim(e.{c}, ' ')) > {n} THEN 'max_length:{c}' END" for c, n in limits.items()]
+    join = ""
+    if with_key:
+        items.append("CASE WHEN e.id IS NULL OR k.c > 1 THEN 'primary_key:id' END")
+        join = ("LEFT JOIN (SELECT source_id, snapshot_day, id, count(*) AS c FROM catalog_entries GROUP BY ALL) k "
+                "ON e.source_id = k.source_id AND e.snapshot_day = k.snapshot_day AND e.id = k.id")
+    return (f"SELECT * FROM (SELECT e.source_id, e.snapshot_day, e.element_pos, e.id, "
+            f"list_sort(list_distinct(list_filter([{', '.join(items)}], lambda x: x IS NOT NULL))) AS reasons "
+            f"FROM catalog_entries e {join}) WHERE len(reasons) > 0")
+
+
+_REQUIRED = ["name", "pantheon", "role", "card", "pantheon_EN", "god_name_EN", "role_EN"]
+_LIMITS = {"name": 255, "free": 1, "new": 1, "pantheon": 255, "role": 255, "card": 2048,
+           "pantheon_EN": 255, "god_name_EN": 255, "role_EN": 255}
+
+QUARANTINE_RULE_VIOLATIONS_SQL = _reasons_sql(_REQUIRED, _LIMITS, True)
+ROW_RULE_VIOLATIONS_SQL = _reasons_sql(_REQUIRED, _LIMITS, False)
