@@ -165,3 +165,5 @@ _LIMITS = {"name": 255, "free": 1, "new": 1, "pantheon": 255, "role": 255, "card
 
 QUARANTINE_RULE_VIOLATIONS_SQL = _reasons_sql(_REQUIRED, _LIMITS, True)
 ROW_RULE_VIOLATIONS_SQL = _reasons_sql(_REQUIRED, _LIMITS, False)
+STREAM_RULE_VIOLATIONS_SQL = ("SELECT source_id, snapshot_day, element_pos, reasons FROM ("
+                              + ROW_RULE_VIOLATIONS_SQL + ")")

@@ -46,3 +46,11 @@ def read_written(spark: SparkSession, path: str, columns: list[str] | None = Non
     """Read back a table written by :func:`write_table`, columns in the given order."""
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A path that a file stream source can list for one raw table.
+
+    Written as a glob (``{parquet}``): a plain file path would be taken as the stream's base folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.{{parquet}}"
