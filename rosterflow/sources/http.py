@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 FETCH_SCHEMA = "http_status int, ok boolean, body string, error string"
 
-# An opener takes (url, timeout in seconds) and returns (status or None on timeout, body bytes).
+# An opener takes (url, timeout in seconds) and returns (status or None on timeout, body bytes or None).
 Opener = Callable[[str, float], tuple]
 
 
@@ -104,7 +104,7 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", key_cols: list[str] | None
                 return {"http_status": None, "ok": False, "body": None, "error": type(err).__name__}
             ok = status is not None and 200 <= status <= 299
             return {"http_status": status, "ok": ok,
-                    "body": body.decode("utf-8") if ok else None,
+                    "body": body.decode("utf-8") if ok and body is not None else None,
                     "error": None if status is not None else "timeout"}
         return _cached_fetch(key, url, fetch, cache_dir)
 
