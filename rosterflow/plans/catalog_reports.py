@@ -76,11 +76,32 @@ def multi_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.multi_value_counts(_entries(spark, data_dir), ["pros", "type"])
 
 
+MULTI_VALUE_COUNTS_SQL = r"""
+WITH v AS (SELECT 'pros' AS column_name, pros AS value FROM catalog_entries
+           UNION ALL SELECT 'type', type FROM catalog_entries),
+i AS (SELECT column_name, list_distinct(list_filter(
+        list_transform(string_split(value, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+        lambda x: x <> '')) AS items
+      FROM v WHERE value IS NOT NULL)
+SELECT column_name, item, count(*) AS count FROM (SELECT column_name, unnest(items) AS item FROM i)
+GROUP BY column_name, item
+"""
+
+
 def pantheon_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pantheon names written several ways (equal after trimming and lower-casing)."""
     return profiling.spelling_variants(_entries(spark, data_dir), "pantheon_EN")
 
 
+PANTHEON_SPELLING_VARIANTS_SQL = r"""
+WITH c AS (SELECT pantheon_EN, count(*) AS rows,
+                  lower(regexp_replace(pantheon_EN, '^\s+|\s+$', '', 'g')) AS folded
+           FROM catalog_entries WHERE pantheon_EN IS NOT NULL GROUP BY pantheon_EN)
+SELECT folded, pantheon_EN, rows FROM c
+WHERE folded IN (SELECT folded FROM c GROUP BY folded HAVING count(*) >= 2)
+"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, empty strings, distinct values and lengths of each catalog field."""
     return profiling.column_profile(_entries(spark, data_dir), CATALOG_FIELDS)
@@ -103,12 +124,27 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return profiling.preview(_entries(spark, data_dir), ENTRY_KEY, n)
 
 
+PREVIEW_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY source_id, snapshot_day, element_pos) AS position, *
+FROM (SELECT * FROM catalog_entries ORDER BY source_id, snapshot_day, element_pos LIMIT 5)
+"""
+
+
 def first_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record's 13 fields as labelled (position, field, column_name, value) rows."""
     labels = labels_frame(read_table(spark, data_dir, "column_rules"))
     return profiling.first_record_fields(_entries(spark, data_dir), ENTRY_KEY, labels)
 
 
+FIRST_RECORD_FIELDS_SQL = """
+WITH f AS (SELECT * FROM catalog_entries ORDER BY source_id, snapshot_day, element_pos LIMIT 1),
+p AS (SELECT unnest(['id', 'name', 'title', 'free', 'new', 'pantheon', 'pros', 'type', 'role', 'card', 'pantheon_EN', 'god_name_EN', 'role_EN']) AS column_name,
+             unnest([CAST(id AS VARCHAR), CAST(name AS VARCHAR), CAST(title AS VARCHAR), CAST(free AS VARCHAR), CAST(new AS VARCHAR), CAST(pantheon AS VARCHAR), CAST(pros AS VARCHAR), CAST(type AS VARCHAR), CAST(role AS VARCHAR), CAST(card AS VARCHAR), CAST(pantheon_EN AS VARCHAR), CAST(god_name_EN AS VARCHAR), CAST(role_EN AS VARCHAR)]) AS value FROM f)
+SELECT CAST(r.ordinal AS INTEGER) AS position, r.label AS field, p.column_name, p.value
+FROM p JOIN column_rules r ON p.column_name = r.column_name
+"""
+
+
 # --- snapshots --------------------------------------------------------------------------------
 
 def daily_pantheon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +223,29 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_diff(_entries(spark, data_dir))
 
 
+SNAPSHOT_DIFF_SQL = """
+WITH r AS (SELECT * FROM catalog_entries WHERE id IS NOT NULL),
+c AS (SELECT source_id, snapshot_day, id,
+             list_sort(list(DISTINCT to_json(struct_pack(name, title, free, new, pantheon, pros, type, role,
+                                                          card, pantheon_EN, god_name_EN, role_EN)))) AS content
+      FROM r GROUP BY ALL),
+d AS (SELECT source_id, snapshot_day,
+             lag(snapshot_day) OVER (PARTITION BY source_id ORDER BY snapshot_day) AS previous_day
+      FROM (SELECT DISTINCT source_id, snapshot_day FROM r)),
+cur AS (SELECT c.*, d.previous_day FROM c JOIN d USING (source_id, snapshot_day) WHERE d.previous_day IS NOT NULL),
+prev AS (SELECT c.source_id, d.snapshot_day, d.previous_day, c.id, c.content
+         FROM c JOIN d ON c.source_id = d.source_id AND c.snapshot_day = d.previous_day)
+SELECT coalesce(cur.source_id, prev.source_id) AS source_id,
+       coalesce(cur.snapshot_day, prev.snapshot_day) AS snapshot_day,
+       coalesce(cur.previous_day, prev.previous_day) AS previous_day,
+       coalesce(cur.id, prev.id) AS id,
+       CASE WHEN prev.id IS NULL THEN 'added' WHEN cur.id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur FULL OUTER JOIN prev
+  ON cur.source_id = prev.source_id AND cur.snapshot_day = prev.snapshot_day AND cur.id = prev.id
+WHERE prev.id IS NULL OR cur.id IS NULL OR cur.content <> prev.content
+"""
+
+
 def top_pantheons_per_source(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` largest pantheons of each endpoint's latest snapshot."""
     latest = snapshots.distinct_rows(snapshots.latest_snapshot_rows(_entries(spark, data_dir)))

@@ -69,6 +69,19 @@ def ip_validity_labels_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
         "attempt_id", "client_addr", ip_label(F.col("client_addr"), lenient=True).alias("label"))
 
 
+IP_VALIDITY_LABELS_LENIENT_SQL = r"""
+SELECT attempt_id, client_addr,
+  CASE WHEN coalesce(regexp_full_match(client_addr, '""" + _V4 + r"""'), false)
+         OR coalesce(len(string_split(client_addr, ':')) = 8 AND list_bool_and(list_transform(
+              string_split(client_addr, ':'),
+              lambda g: length(g) <= 4 AND regexp_full_match(g,
+                '[ \t\n\r\x0B\f]*\+?(0[xX]_?)?[0-9A-Fa-f](_?[0-9A-Fa-f])*[ \t\n\r\x0B\f]*|[ \t\n\r\x0B\f]+-0+[ \t\n\r\x0B\f]*'))),
+              false)
+       THEN 'valid' ELSE 'invalid' END AS label
+FROM fetch_attempts
+"""
+
+
 def ip_validity_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct fetch attempts per endpoint, month and client address family."""
     return fetchlog.ip_validity_by_source(_attempts(spark, data_dir))

@@ -20,6 +20,11 @@ CASES = [
     (C.cross_locale_names, C.CROSS_LOCALE_NAMES_SQL),
     (C.current_catalog_state, C.CURRENT_CATALOG_STATE_SQL),
     (C.dedupe_catalog_entries, C.DEDUPE_CATALOG_ENTRIES_SQL),
+    (C.multi_value_counts, C.MULTI_VALUE_COUNTS_SQL),
+    (C.pantheon_spelling_variants, C.PANTHEON_SPELLING_VARIANTS_SQL),
+    (C.preview_rows, C.PREVIEW_ROWS_SQL),
+    (C.first_record_fields, C.FIRST_RECORD_FIELDS_SQL),
+    (C.snapshot_diff, C.SNAPSHOT_DIFF_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (FR.ipv4_check, FR.IPV4_CHECK_SQL),
     (FR.ipv6_check, FR.IPV6_CHECK_SQL),
     (FR.ip_validity_labels, FR.IP_VALIDITY_LABELS_SQL),
+    (FR.ip_validity_labels_lenient, FR.IP_VALIDITY_LABELS_LENIENT_SQL),
     (FR.ip_validity_by_source, FR.IP_VALIDITY_BY_SOURCE_SQL),
     (FR.fetch_success_daily, FR.FETCH_SUCCESS_DAILY_SQL),
     (FR.failed_source_days, FR.FAILED_SOURCE_DAYS_SQL),
