@@ -10,7 +10,7 @@ would accept a trailing line break. A null address is never valid and never an e
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal part 0-255 without a leading zero.
@@ -57,3 +57,8 @@ def ip_family(col: Column) -> Column:
     return (F.when(is_ipv4(col), F.lit("ipv4"))
             .when(is_ipv6(col), F.lit("ipv6"))
             .otherwise(F.lit("invalid")))
+
+
+def label_ip(df: DataFrame, col: str, out_col: str, lenient: bool = False) -> DataFrame:
+    """``df`` with ``out_col`` = 'valid' or 'invalid' for the address in ``col``."""
+    return df.withColumn(out_col, ip_label(F.col(col), lenient))

@@ -28,10 +28,11 @@ def rank_counts(counts: DataFrame, partition_cols: list[str], value_col: str = "
     return counts.withColumn("position", F.row_number().over(w).cast("bigint"))
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Rows per non-null value of ``col``, largest first: (value, count, position)."""
-    counts = (df.where(F.col(col).isNotNull())
-              .groupBy(F.col(col).alias("value"))
+def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Rows per value of ``col``, largest first: (value, count, position). Nulls are dropped
+    unless ``dropna`` is false, in which case they are counted as one more value."""
+    rows = df.where(F.col(col).isNotNull()) if dropna else df
+    counts = (rows.groupBy(F.col(col).alias("value"))
               .agg(F.count(F.lit(1)).alias("count")))
     return rank_counts(counts, [])
 
@@ -54,8 +55,15 @@ def frequency_report(df: DataFrame, cols: list[str], top_k: int | None = None) -
     return ranked.select("column_name", "value", "count", "position")
 
 
-def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in the given order with ``position`` 1..n (a distributed top-k)."""
+def preview(df: DataFrame, order_by: list[str] | None = None, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the given order with ``position`` 1..n (a distributed top-k).
+
+    Without ``order_by`` any ``n`` rows are shown, numbered in the order they come.
+    """
+    if not order_by:
+        top = df.limit(n).withColumn("_i", F.monotonically_increasing_id())
+        w = Window.partitionBy(F.lit(0)).orderBy("_i")
+        return top.select(F.row_number().over(w).cast("bigint").alias("position"), *df.columns)
     top = df.orderBy(*order_by).limit(n)
     w = Window.partitionBy(F.lit(0)).orderBy(*order_by)
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), *df.columns)

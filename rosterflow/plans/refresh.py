@@ -47,6 +47,23 @@ def fetch_endpoints(endpoints: DataFrame, work_dir: str, timeout: float = 30.0,
     return read_written(endpoints.sparkSession, f"{work_dir}/fetched")
 
 
+def fetch_json(endpoints: DataFrame, url_col: str = "url", key_cols: list[str] | None = None,
+               timeout: float = 30.0, allow_file: bool = False, opener: Opener | None = None,
+               cache_dir: str | None = None) -> DataFrame:
+    """GET each URL on the executors and parse the JSON answers into catalog records.
+
+    One row per element of every usable 2xx answer: ``key_cols``, ``element_pos``, ``bad`` and the
+    13 catalog fields (bad elements keep null fields). The fetch runs inside this lazy plan; for a
+    run that must request each URL exactly once, use :func:`fetch_endpoints`, which stores the
+    answers first.
+    """
+    key_cols = key_cols or []
+    fetched = fetch_urls(endpoints, url_col, key_cols, timeout=timeout, allow_file=allow_file,
+                         cache_dir=cache_dir, opener=opener)
+    staged = payloads.with_elements(fetched.where(F.col("ok")))
+    return payloads.parse_elements(payloads.explode_elements(staged, key_cols), key_cols)
+
+
 def land_fetched(fetched: DataFrame, work_dir: str) -> DataFrame:
     """Land the good records of usable answers as JSON Lines (replacing the last landing); bad
     elements and unusable answers go to ``work_dir/quarantine``. Non-2xx answers are not landed."""
