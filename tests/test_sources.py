@@ -100,6 +100,7 @@ def test_csv_na_values(spark):
 
 
 def test_jdbc_target_hides_password():
+    # A made-up URL and password for the test.
     target = JdbcTarget("jdbc:postgresql://db.invalid/test", "catalog", "org.postgresql.Driver", "u", "secret")
     assert "secret" not in repr(target)
     assert target.connection_options()["password"] == "secret"
