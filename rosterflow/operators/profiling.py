@@ -20,12 +20,54 @@ def project(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Up to this many counted values are ranked by one window task; beyond it ranks are numbered in a
+# distributed sort. The bound is checked on the actual number of values before choosing.
+MAX_VALUES_PER_RANK_TASK = 2_000_000
+
+
 def rank_counts(counts: DataFrame, partition_cols: list[str], value_col: str = "value",
                 count_col: str = "count") -> DataFrame:
-    """Add ``position``: 1.. by count descending, ties by value ascending (code-point order)."""
+    """Add ``position``: 1.. by count descending, ties by value ascending (code-point order),
+    restarting for each combination of ``partition_cols``.
+
+    When the counted values are few (checked: at most ``MAX_VALUES_PER_RANK_TASK``) a window ranks
+    them; otherwise :func:`distributed_positions` numbers them without gathering them in one task.
+    """
+    order = [F.col(count_col).desc(), F.col(value_col).asc()]
+    if counts.count() > MAX_VALUES_PER_RANK_TASK:
+        return distributed_positions(counts, partition_cols, order)
     w = Window.partitionBy(*partition_cols) if partition_cols else Window.partitionBy(F.lit(0))
-    w = w.orderBy(F.col(count_col).desc(), F.col(value_col).asc())
-    return counts.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return counts.withColumn("position", F.row_number().over(w.orderBy(*order)).cast("bigint"))
+
+
+def distributed_positions(df: DataFrame, partition_cols: list[str], order: list) -> DataFrame:
+    """Number rows 1.. in ``order`` within each ``partition_cols`` group, at any size.
+
+    The rows are range-partitioned and sorted, checkpointed (so the partitioning cannot change
+    between passes), counted per partition, and each row's global index is its partition's offset
+    plus its index inside the partition. A group's positions are global indexes minus the group's
+    first index. Only the per-partition and per-group tables (one row each) are small enough to
+    broadcast.
+    """
+    from rosterflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    group_cols = [F.col(c).asc() for c in partition_cols]
+    ordered = df.orderBy(*group_cols, *order).checkpoint(eager=True)
+    numbered = (ordered.withColumn("_mid", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_mid", 33))
+                .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    per_part = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_part.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    indexed = numbered.join(F.broadcast(offsets), "_part").withColumn("_g", F.col("_before") + F.col("_row"))
+    if partition_cols:
+        starts = indexed.groupBy(*partition_cols).agg(F.min("_g").alias("_start"))
+        indexed = indexed.join(starts, partition_cols, "left")
+    else:
+        indexed = indexed.withColumn("_start", F.lit(0))
+    out = indexed.withColumn("position", (F.col("_g") - F.col("_start") + 1).cast("bigint"))
+    return out.drop("_mid", "_part", "_row", "_before", "_g", "_start")
 
 
 def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:

@@ -14,9 +14,11 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.session import checkpoint_root
+
 
 def approx_distinct(df: DataFrame, group_cols: list[str], col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values of ``col`` per group (HyperLogLog++, relative sd ``rsd``)."""
@@ -58,10 +60,11 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.02, error: float =
     k = math.ceil(1 / error)
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _misra_gries(col, k), "value string, count long, is_total boolean")
-    totals = summaries.groupBy("is_total", "value").agg(F.sum("count").alias("count"))
-    # The summary table holds at most k rows per partition, so one window over it is bounded.
-    with_total = totals.withColumn(
-        "total", F.sum(F.when(F.col("is_total"), F.col("count"))).over(Window.partitionBy()))
-    return (with_total.where(~F.col("is_total")
-                             & (F.col("count") >= (support - error) * F.col("total")))
-            .select("value", F.col("count").cast("double").alias("est_count"), "total"))
+    # The summaries (at most k + 1 rows per partition) are checkpointed, so the data is read once
+    # and the total and the candidates both come from the checkpoint.
+    checkpoint_root(df.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
+    total = summaries.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
+    candidates = summaries.where(~F.col("is_total")).groupBy("value").agg(F.sum("count").alias("count"))
+    return (candidates.where(F.col("count") >= F.lit((support - error) * total))
+            .select("value", F.col("count").cast("double").alias("est_count"), F.lit(total).alias("total")))

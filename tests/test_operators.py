@@ -80,3 +80,13 @@ def test_value_counts_sum_and_partitioning(spark, vals, parts):
     assert sum(c for _, c, _ in one) == sum(v is not None for v in vals)
     want = Counter(v for v in vals if v is not None)
     assert {(v, c) for v, c, _ in one} == set(want.items())
+
+
+def test_distributed_positions_match_window_ranks(spark):
+    rows = [(c, v, n) for c in ("a", "b") for v, n in zip("pqrstuvwxyz", [5, 3, 3, 9, 1, 1, 1, 7, 2, 2, 8])]
+    df = spark.createDataFrame(rows, "column_name string, value string, count long").repartition(3)
+    order = [F.col("count").desc(), F.col("value").asc()]
+    got = {(r.column_name, r.value): r.position
+           for r in profiling.distributed_positions(df, ["column_name"], order).collect()}
+    want = {(r.column_name, r.value): r.position for r in profiling.rank_counts(df, ["column_name"]).collect()}
+    assert got == want and sorted(got.values()) == sorted(list(range(1, 12)) * 2)
