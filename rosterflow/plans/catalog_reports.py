@@ -361,3 +361,20 @@ def character_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     comps = connected_components(edges, ["source_id", "id"], "name_key")
     return comps.select("source_id", "id", F.col("rep.source_id").alias("rep_source_id"),
                         F.col("rep.id").alias("rep_id"), F.col("size").cast("bigint").alias("size"))
+
+
+def catalog_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and month of snapshot day: characters added, removed and changed between
+    consecutive snapshots, from :func:`snapshot_diff`."""
+    diff = snapshots.snapshot_diff(_entries(spark, data_dir))
+    return (diff.groupBy("source_id", F.trunc("snapshot_day", "month").alias("month"))
+            .agg(*[F.count(F.when(F.col("change") == c, 1)).alias(c) for c in ("added", "removed", "changed")]))
+
+
+CATALOG_CHURN_MONTHLY_SQL = """
+SELECT source_id, CAST(date_trunc('month', snapshot_day) AS DATE) AS month,
+       count(*) FILTER (WHERE change = 'added') AS added,
+       count(*) FILTER (WHERE change = 'removed') AS removed,
+       count(*) FILTER (WHERE change = 'changed') AS changed
+FROM (""" + SNAPSHOT_DIFF_SQL + """) GROUP BY ALL
+"""

@@ -218,3 +218,35 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: str = "2027-01-0
     return (enabled.join(last_snapshot, "source_id", "left").join(last_good, "source_id", "left")
             .select("source_id", "last_snapshot", "last_good_fetch",
                     F.datediff(F.lit(as_of).cast("date"), F.col("last_snapshot")).cast("int").alias("stale_days")))
+
+
+def endpoint_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint and day: fetch outcomes next to the records landed for that snapshot day.
+
+    A day with fetches but no landed rows (or landed rows but no logged fetch) shows at once. Both
+    sides are aggregated per (source_id, day) before the full outer join, so the join is between
+    two tables of one row per endpoint-day.
+    """
+    fetches = fetchlog.fetch_success_daily(_attempts(spark, data_dir)).select(
+        "source_id", "day", "attempts", "succeeded", "failed", "timed_out")
+    landed = (snapshots.distinct_rows(read_table(spark, data_dir, "catalog_entries"))
+              .groupBy("source_id", F.col("snapshot_day").alias("day"))
+              .agg(F.count(F.lit(1)).alias("records")))
+    both = fetches.join(landed, ["source_id", "day"], "full_outer")
+    return both.select(
+        "source_id", "day",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("attempts", "succeeded", "failed", "timed_out",
+                                                                     "records")],
+        (F.coalesce("records", F.lit(0)) > 0).alias("landed"))
+
+
+ENDPOINT_HEALTH_DAILY_SQL = """
+WITH f AS (""" + FETCH_SUCCESS_DAILY_SQL + """),
+l AS (SELECT source_id, snapshot_day AS day, count(*) AS records
+      FROM (SELECT DISTINCT * FROM catalog_entries) GROUP BY ALL)
+SELECT coalesce(f.source_id, l.source_id) AS source_id, coalesce(f.day, l.day) AS day,
+       coalesce(f.attempts, 0) AS attempts, coalesce(f.succeeded, 0) AS succeeded,
+       coalesce(f.failed, 0) AS failed, coalesce(f.timed_out, 0) AS timed_out,
+       coalesce(l.records, 0) AS records, coalesce(l.records, 0) > 0 AS landed
+FROM f FULL OUTER JOIN l ON f.source_id = l.source_id AND f.day = l.day
+"""

@@ -25,6 +25,7 @@ CASES = [
     (C.preview_rows, C.PREVIEW_ROWS_SQL),
     (C.first_record_fields, C.FIRST_RECORD_FIELDS_SQL),
     (C.snapshot_diff, C.SNAPSHOT_DIFF_SQL),
+    (C.catalog_churn_monthly, C.CATALOG_CHURN_MONTHLY_SQL),
 ]
 
 

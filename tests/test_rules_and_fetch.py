@@ -21,6 +21,7 @@ CASES = [
     (FR.fetch_duration_percentiles, FR.FETCH_DURATION_PERCENTILES_SQL),
     (FR.source_url_conflicts, FR.SOURCE_URL_CONFLICTS_SQL),
     (FR.orphan_source_references, FR.ORPHAN_SOURCE_REFERENCES_SQL),
+    (FR.endpoint_health_daily, FR.ENDPOINT_HEALTH_DAILY_SQL),
 ]
 
 
