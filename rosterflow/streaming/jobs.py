@@ -118,13 +118,13 @@ def responses_to_table(stream: DataFrame, table_path: str, quarantine_path: str,
     """Parse arriving response bodies and append their good records to the landing table; bad
     elements and unusable bodies are appended to the quarantine table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = payloads.parse_response_bodies(batch, raw=True).persist()
-        write_batch(parsed.where(~F.col("bad")).select(*columns), table_path, batch_id)
-        reasons = payloads.response_reasons(batch).where(F.col("reason").isin("status", "empty", "malformed"))
-        bad = parsed.where(F.col("bad")).select("response_id", "source_id", "element_pos",
-                                               F.lit("bad_element").alias("reason"), "raw")
-        unusable = reasons.select("response_id", "source_id", F.lit(None).cast("int").alias("element_pos"),
-                                  "reason", F.col("body").alias("raw"))
+        parsed = payloads.parse_with_reasons(batch, ["response_id", "source_id"]).persist()
+        elements = parsed.where(F.col("element_pos").isNotNull())
+        write_batch(elements.where(~F.col("bad")).select(*columns), table_path, batch_id)
+        bad = elements.where(F.col("bad")).select("response_id", "source_id", "element_pos",
+                                                  F.lit("bad_element").alias("reason"), "raw")
+        unusable = parsed.where(F.col("reason").isin("status", "empty", "malformed")).select(
+            "response_id", "source_id", "element_pos", "reason", F.col("body").alias("raw"))
         write_batch(bad.unionByName(unusable), quarantine_path, batch_id)
         parsed.unpersist()
     run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))

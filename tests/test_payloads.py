@@ -154,3 +154,24 @@ def test_source_freshness_matches_reference(spark, request, folder):
     got = {r.source_id: (r.last_snapshot, r.last_good_fetch, r.stale_days)
            for r in source_freshness(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landing_quarantine_holds_bad_elements_and_unusable_bodies(spark, request, folder):
+    from rosterflow.session import new_work_dir
+    data_dir = request.getfixturevalue(folder)
+    statuses, df = _responses(data_dir)
+    want = Counter()
+    for status, (_, row) in zip(statuses, df.iterrows()):
+        reason = ref.reason(status, row.body)
+        if reason in ("status", "empty", "malformed"):
+            want[(row.response_id, None, reason)] += 1
+        elif ref.usable_status(status):
+            for pos, e in enumerate(ref.elements(row.body) or []):
+                if not ref.is_good(e):
+                    want[(row.response_id, pos, "bad_element")] += 1
+    base = new_work_dir(spark, "landing_test")
+    PR.land_payloads(spark.read.parquet(f"{data_dir}/api_responses.parquet"), f"{base}/landing", f"{base}/quarantine")
+    got = Counter((r.response_id, r.element_pos, r.reason)
+                  for r in spark.read.parquet(f"{base}/quarantine").collect())
+    assert got == want
