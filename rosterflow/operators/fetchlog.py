@@ -1,8 +1,8 @@
 """Operators over the HTTP fetch log: daily success, failing days, durations and client addresses.
 
-The log repeats about one line in a hundred; jobs that count attempts remove exact copies first
-(``dropDuplicates`` over the whole row, a shuffle spread over all columns, so a hot endpoint is
-spread over all tasks) and then aggregate per endpoint with map-side partial aggregates.
+The log repeats about one line in a hundred; jobs that count attempts remove copies first (a
+shuffle on the attempt id and the few columns a report reads, which spreads a hot endpoint over all
+tasks) and then aggregate per endpoint with map-side partial aggregates.
 """
 
 from __future__ import annotations
@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ip import ip_family
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """Each logged attempt once (exact repeated lines dropped)."""
-    return attempts.dropDuplicates()
+def distinct_attempts(attempts: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Each logged attempt once (exact repeated lines dropped), projected to ``cols``.
+
+    Log lines with the same attempt_id are copies, so the attempt id plus the columns a report
+    reads identify an attempt: only those columns are shuffled, not URLs and address strings.
+    """
+    if cols is None:
+        return attempts.dropDuplicates()
+    return attempts.select("attempt_id", *[c for c in cols if c != "attempt_id"]).distinct()
 
 
 def succeeded(status: F.Column) -> F.Column:
@@ -25,7 +31,7 @@ def succeeded(status: F.Column) -> F.Column:
 
 def fetch_success_daily(attempts: DataFrame) -> DataFrame:
     """Per (source_id, day): attempts, succeeded, failed, timed out, retries and bytes."""
-    rows = distinct_attempts(attempts).select(
+    rows = distinct_attempts(attempts, ["source_id", "requested_at", "http_status", "attempt", "response_bytes"]).select(
         "source_id", F.to_date("requested_at").alias("day"), "http_status", "attempt", "response_bytes")
     ok = succeeded(F.col("http_status"))
     timed_out = F.col("http_status").isNull()
@@ -84,7 +90,7 @@ def exact_percentiles(values: DataFrame, group_col: str, value_col: str,
 
 def duration_percentiles(attempts: DataFrame) -> DataFrame:
     """Exact p50, p95, p99 and max of duration_ms per source over distinct attempts."""
-    res = exact_percentiles(distinct_attempts(attempts).select("source_id", "duration_ms"),
+    res = exact_percentiles(distinct_attempts(attempts, ["source_id", "duration_ms"]),
                             "source_id", "duration_ms", [50, 95, 99])
     return res.select("source_id", F.col("n").cast("bigint").alias("attempts"),
                       F.col("p50").cast("int").alias("p50"), F.col("p95").cast("int").alias("p95"),
@@ -93,7 +99,7 @@ def duration_percentiles(attempts: DataFrame) -> DataFrame:
 
 def ip_validity_by_source(attempts: DataFrame) -> DataFrame:
     """Distinct attempts per (source_id, month, address family of client_addr)."""
-    rows = distinct_attempts(attempts).select(
+    rows = distinct_attempts(attempts, ["source_id", "requested_at", "client_addr"]).select(
         "source_id", F.trunc("requested_at", "month").alias("month"),
         ip_family(F.col("client_addr")).alias("family"))
     return rows.groupBy("source_id", "month", "family").agg(F.count(F.lit(1)).alias("attempts"))

@@ -3,8 +3,9 @@
 A snapshot is the set of rows one endpoint (``source_id``) published on one ``snapshot_day``.
 "Latest snapshot" is found with a partially aggregated ``max(snapshot_day)`` per source and a
 left-semi join back on (source_id, snapshot_day): the per-source table has one row per endpoint,
-so AQE broadcasts it when it is small and falls back to a sort-merge join when it is not. No
-window is ever partitioned by source alone, so a hot endpoint does not land in one task.
+so AQE broadcasts it when it is small and falls back to a sort-merge join when it is not.
+Windows only run over counted or distinct values (a source's snapshot days, a character's days, a
+source's counted pantheons), never over the raw rows of a hot endpoint.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.schemas import ENTRY_COLUMNS, SNAPSHOT_KEY, STRING_FIELDS
+from rosterflow.schemas import ENTRY_COLUMNS, ENTRY_KEY, SNAPSHOT_KEY, STRING_FIELDS
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -20,6 +21,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_records(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The distinct records projected to the record key plus ``cols``.
+
+    Rows equal in (source_id, snapshot_day, element_pos) are copies of one record, so removing
+    copies needs only the key and the columns a report reads: the shuffle moves a few short
+    columns instead of whole records with long titles and card URLs.
+    """
+    keep = [*ENTRY_KEY, *[c for c in cols if c not in ENTRY_KEY]]
+    return df.select(*keep).distinct()
+
+
 def latest_days(df: DataFrame) -> DataFrame:
     """(source_id, snapshot_day) of each source's latest snapshot."""
     return df.groupBy("source_id").agg(F.max("snapshot_day").alias("snapshot_day"))
@@ -32,7 +44,7 @@ def latest_snapshot_rows(df: DataFrame) -> DataFrame:
 
 def current_catalog_state(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of each source's latest snapshot, exact copies kept once, projected to ``columns``."""
-    return distinct_rows(latest_snapshot_rows(df)).select(*columns)
+    return distinct_records(latest_snapshot_rows(df), columns).select(*columns)
 
 
 def top_values_per_source(latest_rows: DataFrame, col: str, k: int) -> DataFrame:
@@ -56,7 +68,7 @@ def flag_is_set(col: str) -> F.Column:
 
 def daily_value_counts(df: DataFrame, col: str) -> DataFrame:
     """Distinct rows and distinct sources per (snapshot_day, value) of ``col``."""
-    return (distinct_rows(df).where(F.col(col).isNotNull())
+    return (distinct_records(df.where(F.col(col).isNotNull()), [col])
             .groupBy("snapshot_day", col)
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("source_id").alias("sources")))
 
@@ -75,10 +87,10 @@ def late_arrivals(df: DataFrame) -> DataFrame:
 def snapshot_audit(df: DataFrame) -> DataFrame:
     """Per snapshot: rows, distinct rows, rows with a null id, late rows and the last ingest time.
 
-    Rows are first counted per distinct row (one shuffle on all columns, which spreads a hot
+    Rows are first counted per distinct record (one shuffle on the record key, which spreads a hot
     snapshot over all tasks), then summed per snapshot with map-side partial sums.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = df.groupBy(*ENTRY_KEY, "id", "ingested_at").agg(F.count(F.lit(1)).alias("_n"))
     late = F.col("ingested_at") >= F.date_add("snapshot_day", 1).cast("timestamp_ntz")
     return per_row.groupBy(*SNAPSHOT_KEY).agg(
         F.sum("_n").cast("bigint").alias("rows"),
@@ -108,7 +120,7 @@ def role_change_history(df: DataFrame, value_col: str = "role_EN") -> DataFrame:
     A usable day for (source_id, id) is a snapshot day on which exactly one distinct row carries the
     id and its value is non-null. The window runs per character over its usable days only.
     """
-    per_day = (distinct_rows(df).where(F.col("id").isNotNull())
+    per_day = (distinct_records(df.where(F.col("id").isNotNull()), ["id", value_col])
                .groupBy("source_id", "id", "snapshot_day")
                .agg(F.count(F.lit(1)).alias("_rows"), F.first(value_col).alias("_value")))
     usable = per_day.where((F.col("_rows") == 1) & F.col("_value").isNotNull())

@@ -248,7 +248,7 @@ WHERE prev.id IS NULL OR cur.id IS NULL OR cur.content <> prev.content
 
 def top_pantheons_per_source(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` largest pantheons of each endpoint's latest snapshot."""
-    latest = snapshots.distinct_rows(snapshots.latest_snapshot_rows(_entries(spark, data_dir)))
+    latest = snapshots.distinct_records(snapshots.latest_snapshot_rows(_entries(spark, data_dir)), ["pantheon_EN"])
     return snapshots.top_values_per_source(latest, "pantheon_EN", k)
 
 
@@ -264,7 +264,8 @@ SELECT source_id, position, pantheon_EN, count FROM r WHERE position <= 3
 
 def free_and_new_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters each endpoint flags as free or new in its latest snapshot."""
-    latest = snapshots.distinct_rows(snapshots.latest_snapshot_rows(_entries(spark, data_dir)))
+    latest = snapshots.distinct_records(snapshots.latest_snapshot_rows(_entries(spark, data_dir)),
+                                        ["id", "god_name_EN", "free", "new"])
     is_free, is_new = snapshots.flag_is_set("free"), snapshots.flag_is_set("new")
     return (latest.where(is_free | is_new)
             .select("source_id", "element_pos", "id", "god_name_EN",
@@ -283,7 +284,7 @@ SELECT source_id, element_pos, id, god_name_EN, is_free, is_new FROM f WHERE is_
 
 def catalog_size_by_game_locale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints, records and distinct English names of the current catalogs per game and locale."""
-    latest = snapshots.distinct_rows(snapshots.latest_snapshot_rows(_entries(spark, data_dir)))
+    latest = snapshots.distinct_records(snapshots.latest_snapshot_rows(_entries(spark, data_dir)), ["god_name_EN"])
     return snapshots.size_by_game_locale(latest, read_table(spark, data_dir, "api_sources"))
 
 

@@ -27,7 +27,7 @@ def approx_distinct_client_addrs_daily(spark: SparkSession, data_dir: str) -> Da
 
 def approx_fetch_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated p50, p95 and p99 fetch duration per endpoint over distinct attempts."""
-    attempts = fetchlog.distinct_attempts(read_table(spark, data_dir, "fetch_attempts"))
+    attempts = fetchlog.distinct_attempts(read_table(spark, data_dir, "fetch_attempts"), ["source_id", "duration_ms"])
     res = sketches.approx_percentiles(attempts, "source_id", "duration_ms", [50, 95, 99])
     return res.select("source_id", F.col("n").cast("bigint").alias("attempts"),
                       *[F.col(c).cast("int").alias(c) for c in ("p50", "p95", "p99")])

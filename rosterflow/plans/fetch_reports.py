@@ -229,7 +229,7 @@ def endpoint_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = fetchlog.fetch_success_daily(_attempts(spark, data_dir)).select(
         "source_id", "day", "attempts", "succeeded", "failed", "timed_out")
-    landed = (snapshots.distinct_rows(read_table(spark, data_dir, "catalog_entries"))
+    landed = (snapshots.distinct_records(read_table(spark, data_dir, "catalog_entries"), [])
               .groupBy("source_id", F.col("snapshot_day").alias("day"))
               .agg(F.count(F.lit(1)).alias("records")))
     both = fetches.join(landed, ["source_id", "day"], "full_outer")
