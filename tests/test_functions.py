@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.functions.ip import ip_family, ip_label, is_ipv4, is_ipv6
