@@ -50,9 +50,9 @@ def stream_fetch_failures_hourly(spark: SparkSession, data_dir: str, work_dir: s
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Attempts and failures per endpoint and clock hour from the fetch log as it streams in."""
     base = work_dir or new_work_dir(spark, "stream_fetch_failures")
-    stream = _source(spark, data_dir, "fetch_attempts", FETCH_ATTEMPT_SCHEMA, max_files_per_trigger)
-    J.hourly_failures(stream, f"{base}/windows", f"{base}/checkpoint")
-    return J.read_upsert_log(spark, f"{base}/windows", ["source_id", "window_start"])
+    J.hourly_failures(lambda: _source(spark, data_dir, "fetch_attempts", FETCH_ATTEMPT_SCHEMA, max_files_per_trigger),
+                      f"{base}/windows", f"{base}/checkpoint")
+    return J.read_hourly_failures(spark, f"{base}/windows")
 
 
 STREAM_FETCH_FAILURES_HOURLY_SQL = """

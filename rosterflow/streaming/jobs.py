@@ -93,24 +93,47 @@ def dedupe_stream(stream: DataFrame, key_cols: list[str], columns: list[str], ou
                   .option("path", out_path).option("checkpointLocation", checkpoint))
 
 
-def hourly_failures(stream: DataFrame, out_path: str, checkpoint: str, allowance: str = "3 days") -> None:
-    """Attempts and failures per (source_id, clock hour) of requested_at, late lines accepted for
-    ``allowance`` after the latest time seen; copies of a line count once.
-
-    State for windows and seen lines older than the allowance is dropped by the watermark.
-    """
+def _hourly_windows(stream: DataFrame, allowance: str) -> DataFrame:
     # Watermarks need an instant: the logged wall-clock time is read in the session time zone
     # (UTC with build_session) and the window start is turned back into wall-clock time below.
     events = (stream.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
               .withWatermark("_event_time", allowance)
               .dropDuplicatesWithinWatermark([c for c in stream.columns]))
     failed = ~succeeded(F.col("http_status"))
-    agg = (events.groupBy("source_id", F.window("_event_time", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed, 1)).alias("failures"))
-           .select("source_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                   "attempts", "failures"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert_log_writer(out_path))
-                  .option("checkpointLocation", checkpoint))
+    return (events.groupBy("source_id", F.window("_event_time", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(failed, 1)).alias("failures"))
+            .select("source_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                    "attempts", "failures"))
+
+
+def hourly_failures(stream_factory: Callable[[], DataFrame], out_path: str, checkpoint: str,
+                    allowance: str = "3 days") -> None:
+    """Attempts and failures per (source_id, clock hour) of requested_at, late lines accepted for
+    ``allowance`` after the latest time seen; copies of a line count once.
+
+    Two queries run over the stream. The first emits each window once, in append mode, when the
+    watermark has passed its end plus the allowance; its state is then dropped. The second keeps
+    a log of the still-open windows' current values (update mode), so the windows that are not
+    final yet when the input ends are known too. :func:`read_hourly_failures` combines them.
+    """
+    final = _hourly_windows(stream_factory(), allowance)
+    run_available(final.writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{out_path}/final").option("checkpointLocation", f"{checkpoint}/final"))
+    provisional = _hourly_windows(stream_factory(), allowance)
+    run_available(provisional.writeStream.outputMode("update")
+                  .foreachBatch(upsert_log_writer(f"{out_path}/provisional"))
+                  .option("checkpointLocation", f"{checkpoint}/provisional"))
+
+
+def read_hourly_failures(spark: SparkSession, out_path: str) -> DataFrame:
+    """Final windows, plus the latest value of every window that is not final yet."""
+    keys = ["source_id", "window_start"]
+    provisional = read_upsert_log(spark, f"{out_path}/provisional", keys)
+    try:
+        final = spark.read.parquet(f"{out_path}/final").select(*keys, "attempts", "failures")
+    except AnalysisException:
+        return provisional
+    return final.unionByName(provisional.join(final.select(*keys), keys, "left_anti"))
 
 
 def responses_to_table(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,

@@ -75,3 +75,12 @@ def test_dedupe_drops_copies_across_batches(spark):
         full.write.mode("append").parquet(f"{folder}/catalog_entries.parquet")
         out = SJ.stream_dedupe_entries(spark, folder, work_dir=work, max_files_per_trigger=1)
     assert out.count() == 1
+
+
+def test_hourly_windows_are_finalized_once(spark, sf001):
+    work = new_work_dir(spark, "hourly_final")
+    result = SJ.stream_fetch_failures_hourly(spark, sf001, work_dir=work, max_files_per_trigger=1)
+    final = spark.read.parquet(f"{work}/windows/final")
+    assert final.count() > 0
+    assert final.groupBy("source_id", "window_start").count().where("count > 1").count() == 0
+    assert result.groupBy("source_id", "window_start").count().where("count > 1").count() == 0
