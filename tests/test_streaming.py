@@ -18,8 +18,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_result_matches_batch_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_result_matches_batch_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
 def test_stream_responses_match_batch_parse(spark, sf001):
