@@ -240,6 +240,13 @@ def table_ddl(contract: TableContract, table: str, location: str | None = None)
     return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet{loc}"
 
 
+def jdbc_column_types(contract: TableContract) -> str:
+    """Column types for a database table created by a JDBC write (``createTableColumnTypes``):
+    length-limited string columns become ``VARCHAR(n)``, so the database enforces the limits."""
+    return ", ".join(f"{c.name} VARCHAR({c.max_length})" for c in contract.columns
+                     if c.max_length is not None and c.spark_type == "string")
+
+
 def create_table(spark: SparkSession, contract: TableContract, table: str,
                  location: str | None = None) -> None:
     """Create the contract's table if it does not exist; an existing table is left untouched."""

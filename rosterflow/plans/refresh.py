@@ -110,7 +110,8 @@ def daily_refresh(spark: SparkSession, endpoints: DataFrame, rules: DataFrame, w
     violations = spark.read.parquet(f"{work_dir}/violations")
     loaded = violations.limit(1).count() == 0
     if loaded:
-        load_records(records.select(*CATALOG_FIELDS), target, keep_definition=True)
+        load_records(records.select(*CATALOG_FIELDS), target, keep_definition=True,
+                     create_column_types=R.jdbc_column_types(contract))
     exports = export_columns(records, CATEGORY_COLUMNS, f"{work_dir}/exports")
     write_table(profiling.frequency_report(records, CATEGORY_COLUMNS), f"{work_dir}/report")
     return RefreshResult(read_written(spark, f"{work_dir}/report"), violations, fetched, loaded, exports)

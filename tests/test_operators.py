@@ -90,3 +90,9 @@ def test_distributed_positions_match_window_ranks(spark):
            for r in profiling.distributed_positions(df, ["column_name"], order).collect()}
     want = {(r.column_name, r.value): r.position for r in profiling.rank_counts(df, ["column_name"]).collect()}
     assert got == want and sorted(got.values()) == sorted(list(range(1, 12)) * 2)
+
+
+def test_jdbc_column_types_follow_rules(spark, sf0001):
+    types = R.jdbc_column_types(catalog_contract(spark, sf0001))
+    assert "name VARCHAR(255)" in types and "card VARCHAR(2048)" in types and "free VARCHAR(1)" in types
+    assert "title" not in types and "id " not in types
