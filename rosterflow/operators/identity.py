@@ -3,7 +3,8 @@
 Nodes are characters (``source_id``, ``id``); each distinct (node, name key) pair is an edge of a
 bipartite graph. Components are found by min-label propagation written as DataFrame joins and
 partially aggregated ``min`` per key: every round pushes the smallest node label to each name key
-and back to each node, until no label changes. Each round's labels are checkpointed to the shared
+and back to each node, then lets each node jump to its label's label (pointer jumping, which
+shortens long chains quickly), until no label changes. Each round's labels are checkpointed to the shared
 checkpoint folder, which cuts the lineage so a lost executor only recomputes one round. A name
 shared by very many nodes costs a partial ``min`` per task plus an AQE-split join, not one task.
 """
@@ -31,9 +32,15 @@ def connected_components(edges: DataFrame, node_cols: list[str], key_col: str,
     for _ in range(max_rounds):
         key_label = (edges.join(labels, "node").groupBy(key_col).agg(F.min("label").alias("label")))
         pushed = (edges.join(key_label, key_col).groupBy("node").agg(F.min("label").alias("pushed")))
-        new_labels = (labels.join(pushed, "node", "left")
-                      .select("node", F.least("label", F.coalesce("pushed", "label")).alias("label"),
-                              (F.col("pushed") < F.col("label")).alias("_changed"))
+        stepped = (labels.join(pushed, "node", "left")
+                   .select("node", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("pushed", "label")).alias("label")))
+        # Pointer jumping: a label is itself a node of the same component, so taking the label's
+        # own label is safe and halves the remaining chains each round.
+        jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+        new_labels = (stepped.join(jumps, "label", "left")
+                      .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+                      .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
                       .checkpoint(eager=True))
         changed = new_labels.where(F.col("_changed")).limit(1).count()
         labels = new_labels.drop("_changed")
