@@ -45,18 +45,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     not be visible to the other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) take the setting from the conf only.
+        context = None
+    if not root and context is not None and context.getCheckpointDir():
+        # SparkContext appends a per-application subfolder; its parent is the configured root.
+        root = context.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            # SparkContext appends a per-application subfolder; its parent is the configured root.
-            root = root.rsplit("/", 1)[0]
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="rosterflow-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
