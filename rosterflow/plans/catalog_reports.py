@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators import profiling, snapshots
@@ -379,3 +379,30 @@ SELECT source_id, CAST(date_trunc('month', snapshot_day) AS DATE) AS month,
        count(*) FILTER (WHERE change = 'changed') AS changed
 FROM (""" + SNAPSHOT_DIFF_SQL + """) GROUP BY ALL
 """
+
+
+def pantheon_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of records per English pantheon within each game.
+
+    Distinct records (by record key) are joined to their endpoint's game, counted per (game, week
+    of snapshot_day, pantheon_EN) with map-side partial counts, and divided by the game's records
+    that week. The share window runs over the counted pantheons of one game-week, not over rows.
+    Records of endpoints missing from the endpoint list and null pantheons are left out.
+    """
+    records = snapshots.distinct_records(_entries(spark, data_dir).where(F.col("pantheon_EN").isNotNull()),
+                                         ["pantheon_EN"])
+    games = read_table(spark, data_dir, "api_sources").select("source_id", "game")
+    counts = (records.join(games, "source_id")
+              .groupBy("game", F.date_trunc("week", "snapshot_day").cast("date").alias("week"), "pantheon_EN")
+              .agg(F.count(F.lit(1)).alias("records")))
+    total = F.sum("records").over(Window.partitionBy("game", "week"))
+    return counts.withColumn("share", F.col("records") / total)
+
+
+PANTHEON_SHARE_TREND_SQL = """
+WITH r AS (SELECT DISTINCT source_id, snapshot_day, element_pos, pantheon_EN FROM catalog_entries
+           WHERE pantheon_EN IS NOT NULL),
+c AS (SELECT s.game, CAST(date_trunc('week', r.snapshot_day) AS DATE) AS week, r.pantheon_EN, count(*) AS records
+      FROM r JOIN api_sources s ON r.source_id = s.source_id GROUP BY ALL)
+SELECT game, week, pantheon_EN, records, records / sum(records) OVER (PARTITION BY game, week) AS share FROM c
+"""

@@ -26,6 +26,7 @@ CASES = [
     (C.first_record_fields, C.FIRST_RECORD_FIELDS_SQL),
     (C.snapshot_diff, C.SNAPSHOT_DIFF_SQL),
     (C.catalog_churn_monthly, C.CATALOG_CHURN_MONTHLY_SQL),
+    (C.pantheon_share_trend, C.PANTHEON_SHARE_TREND_SQL),
 ]
 
 
