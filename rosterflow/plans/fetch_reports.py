@@ -250,3 +250,50 @@ SELECT coalesce(f.source_id, l.source_id) AS source_id, coalesce(f.day, l.day) A
        coalesce(l.records, 0) AS records, coalesce(l.records, 0) > 0 AS landed
 FROM f FULL OUTER JOIN l ON f.source_id = l.source_id AND f.day = l.day
 """
+
+
+def fetch_retry_plan(spark: SparkSession, data_dir: str, base_minutes: int = 1,
+                     max_minutes: int = 1440) -> DataFrame:
+    """Enabled endpoints whose latest attempt failed, and when to try them next.
+
+    Per endpoint: the latest attempt (ties: larger attempt_id), the failures logged after its last
+    success (all of its attempts if it never succeeded), and ``retry_at``: the latest attempt plus
+    an exponential back-off of ``base_minutes * 2^(failures - 1)`` minutes, capped at
+    ``max_minutes``. Everything is a per-endpoint aggregate over distinct attempts, so a busy
+    endpoint costs map-side partial aggregates only.
+    """
+    sources = read_table(spark, data_dir, "api_sources").where(F.col("enabled")).select("source_id")
+    attempts = fetchlog.distinct_attempts(_attempts(spark, data_dir), ["source_id", "requested_at", "http_status"])
+    ok = fetchlog.succeeded(F.col("http_status"))
+    per_source = attempts.groupBy("source_id").agg(
+        F.max(F.struct("requested_at", "attempt_id", "http_status")).alias("_last"),
+        F.max(F.when(ok, F.col("requested_at"))).alias("last_success_at"))
+    failing = per_source.where(~fetchlog.succeeded(F.col("_last.http_status")))
+    since = (attempts.join(failing.select("source_id", "last_success_at"), "source_id")
+             .where(F.col("last_success_at").isNull() | (F.col("requested_at") > F.col("last_success_at")))
+             .groupBy("source_id").agg(F.count(F.lit(1)).alias("failures")))
+    backoff = F.least(F.lit(base_minutes) * F.pow(F.lit(2), F.col("failures") - 1), F.lit(max_minutes))
+    return (failing.join(since, "source_id").join(sources, "source_id", "left_semi")
+            .select("source_id", F.col("_last.requested_at").alias("last_attempt_at"),
+                    F.col("_last.http_status").alias("last_status"), "last_success_at",
+                    F.col("failures").cast("bigint").alias("failures"),
+                    (F.col("_last.requested_at") + F.make_dt_interval(mins=backoff.cast("int"))).alias("retry_at")))
+
+
+FETCH_RETRY_PLAN_SQL = """
+WITH a AS (SELECT DISTINCT attempt_id, source_id, requested_at, http_status FROM fetch_attempts),
+s AS (SELECT source_id,
+             max(requested_at) FILTER (WHERE coalesce(http_status BETWEEN 200 AND 299 OR http_status = 304, false))
+               AS last_success_at,
+             max((requested_at, attempt_id)) AS last_key
+      FROM a GROUP BY source_id),
+l AS (SELECT s.source_id, s.last_success_at, a.requested_at AS last_attempt_at, a.http_status AS last_status
+      FROM s JOIN a ON a.source_id = s.source_id AND a.requested_at = s.last_key[1] AND a.attempt_id = s.last_key[2]
+      WHERE NOT coalesce(a.http_status BETWEEN 200 AND 299 OR a.http_status = 304, false)),
+f AS (SELECT l.source_id, count(*) AS failures FROM l JOIN a ON a.source_id = l.source_id
+      WHERE l.last_success_at IS NULL OR a.requested_at > l.last_success_at GROUP BY l.source_id)
+SELECT l.source_id, last_attempt_at, last_status, last_success_at, failures,
+       last_attempt_at + to_minutes(CAST(least(pow(2, failures - 1), 1440) AS BIGINT)) AS retry_at
+FROM l JOIN f USING (source_id)
+WHERE l.source_id IN (SELECT source_id FROM api_sources WHERE enabled)
+"""

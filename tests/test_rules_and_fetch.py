@@ -22,6 +22,7 @@ CASES = [
     (FR.source_url_conflicts, FR.SOURCE_URL_CONFLICTS_SQL),
     (FR.orphan_source_references, FR.ORPHAN_SOURCE_REFERENCES_SQL),
     (FR.endpoint_health_daily, FR.ENDPOINT_HEALTH_DAILY_SQL),
+    (FR.fetch_retry_plan, FR.FETCH_RETRY_PLAN_SQL),
 ]
 
 
