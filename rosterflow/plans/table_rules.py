@@ -14,6 +14,12 @@ from rosterflow.sources.tables import read_table, read_written, write_table
 
 CATALOG_CONTRACT = "character_catalog"
 
+# The declared rules of the catalog table, written out for the reference SQL below: the required
+# non-key columns and the length limits (in characters) of the limited columns.
+_REQUIRED = ["name", "pantheon", "role", "card", "pantheon_EN", "god_name_EN", "role_EN"]
+_LIMITS = {"name": 255, "free": 1, "new": 1, "pantheon": 255, "role": 255, "card": 2048,
+           "pantheon_EN": 255, "god_name_EN": 255, "role_EN": 255}
+
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_entries")
@@ -63,8 +69,7 @@ def _required_sql(cols: list[str]) -> str:
         f"WHERE {c} IS NULL" for c in cols)
 
 
-CHECK_REQUIRED_FIELDS_SQL = _required_sql(
-    ["name", "pantheon", "role", "card", "pantheon_EN", "god_name_EN", "role_EN"])
+CHECK_REQUIRED_FIELDS_SQL = _required_sql(_REQUIRED)
 
 
 def check_field_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +84,7 @@ def _length_sql(limits: dict[str, int]) -> str:
         f"WHERE length(rtrim({c}, ' ')) > {n}" for c, n in limits.items())
 
 
-CHECK_FIELD_LENGTHS_SQL = _length_sql({
-    "name": 255, "free": 1, "new": 1, "pantheon": 255, "role": 255, "card": 2048,
-    "pantheon_EN": 255, "god_name_EN": 255, "role_EN": 255})
+CHECK_FIELD_LENGTHS_SQL = _length_sql(_LIMITS)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +162,6 @@ def _reasons_sql(required: list[str], limits: dict[str, int], with_key: bool) ->
             f"FROM catalog_entries e {join}) WHERE len(reasons) > 0")
 
 
-_REQUIRED = ["name", "pantheon", "role", "card", "pantheon_EN", "god_name_EN", "role_EN"]
-_LIMITS = {"name": 255, "free": 1, "new": 1, "pantheon": 255, "role": 255, "card": 2048,
-           "pantheon_EN": 255, "god_name_EN": 255, "role_EN": 255}
-
 QUARANTINE_RULE_VIOLATIONS_SQL = _reasons_sql(_REQUIRED, _LIMITS, True)
 ROW_RULE_VIOLATIONS_SQL = _reasons_sql(_REQUIRED, _LIMITS, False)
 STREAM_RULE_VIOLATIONS_SQL = ("SELECT source_id, snapshot_day, element_pos, reasons FROM ("
