@@ -35,6 +35,10 @@ def rank_counts(counts: DataFrame, partition_cols: list[str], value_col: str = "
     them; otherwise :func:`distributed_positions` numbers them without gathering them in one task.
     """
     order = [F.col(count_col).desc(), F.col(value_col).asc()]
+    # The counted values are checkpointed first, so the size check and the ranking both read the
+    # (small) checkpoint and the input is scanned only once.
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     if counts.count() > MAX_VALUES_PER_RANK_TASK:
         return distributed_positions(counts, partition_cols, order)
     w = Window.partitionBy(*partition_cols) if partition_cols else Window.partitionBy(F.lit(0))
@@ -69,13 +73,16 @@ def distributed_positions(df: DataFrame, partition_cols: list[str], order: list)
     return out.drop("_mid", "_part", "_row", "_before", "_g", "_start")
 
 
-def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
-    """Rows per value of ``col``, largest first: (value, count, position). Nulls are dropped
-    unless ``dropna`` is false, in which case they are counted as one more value."""
+def count_values(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Rows per value of ``col``: (value, count), a partial then final hash aggregate. Nulls are
+    dropped unless ``dropna`` is false, in which case they are counted as one more value."""
     rows = df.where(F.col(col).isNotNull()) if dropna else df
-    counts = (rows.groupBy(F.col(col).alias("value"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    return rank_counts(counts, [])
+    return rows.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Rows per value of ``col``, largest first: (value, count, position)."""
+    return rank_counts(count_values(df, col, dropna), [])
 
 
 def frequency_report(df: DataFrame, cols: list[str], top_k: int | None = None) -> DataFrame:

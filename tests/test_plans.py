@@ -1,6 +1,7 @@
 """The physical plans have the shape the jobs are designed for."""
 
 from rosterflow.operators import contract as R
+from rosterflow.operators.profiling import count_values
 from rosterflow.plans import catalog_reports as C
 from rosterflow.plans import fetch_reports as FR
 from rosterflow.plans import payload_reports as PR
@@ -11,7 +12,8 @@ def _plan(df) -> str:
 
 
 def test_value_counts_prune_scan_and_aggregate_partially(spark, sf001):
-    plan = _plan(C.pantheon_value_counts(spark, sf001))
+    entries = spark.read.parquet(f"{sf001}/catalog_entries.parquet")
+    plan = _plan(count_values(entries, "pantheon_EN"))
     assert "ReadSchema: struct<pantheon_EN:string>" in plan
     assert "partial_count" in plan
     assert "isnotnull(pantheon_EN" in plan and "PushedFilters: [IsNotNull(pantheon_EN)]" in plan
