@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.schemas import ENTRY_COLUMNS, ENTRY_KEY, SNAPSHOT_KEY, STRING_FIELDS
+from rosterflow.schemas import ENTRY_KEY, SNAPSHOT_KEY, STRING_FIELDS
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -237,5 +237,3 @@ def cross_locale_names(entries: DataFrame, sources: DataFrame) -> DataFrame:
         F.countDistinct("source_id").alias("sources"),
     )
 
-
-ENTRY_OUTPUT = ENTRY_COLUMNS

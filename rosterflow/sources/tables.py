@@ -13,9 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("api_sources", "api_responses", "catalog_entries", "fetch_attempts", "column_rules")
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
