@@ -1,4 +1,8 @@
-"""Streaming jobs run over a data folder's tables read as streams of arriving files."""
+"""Streaming jobs run over a data folder's tables read as streams of arriving files.
+
+Stateful jobs size their state-store partitions with ``state_partitions`` (default: twice the
+session's cores), which the query keeps for its lifetime once it has first started.
+"""
 
 from __future__ import annotations
 
@@ -17,12 +21,13 @@ def _source(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
     return J.read_stream(spark, table_stream_path(data_dir, name), schema, max_files_per_trigger)
 
 
-def stream_pantheon_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+def stream_pantheon_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running record counts per English pantheon while landed records stream in."""
     base = work_dir or new_work_dir(spark, "stream_pantheon_counts")
     stream = _source(spark, data_dir, "catalog_entries", ENTRY_SCHEMA, max_files_per_trigger)
-    J.running_value_counts(stream, "pantheon_EN", f"{base}/counts", f"{base}/checkpoint")
+    with J.state_partitions(spark, state_partitions or J.default_state_partitions(spark)):
+        J.running_value_counts(stream, "pantheon_EN", f"{base}/counts", f"{base}/checkpoint")
     return J.read_upsert_log(spark, f"{base}/counts", ["pantheon_EN"])
 
 
@@ -34,24 +39,27 @@ DEDUPE_COLUMNS = ["source_id", "snapshot_day", "element_pos", "id", "god_name_EN
                   "ingested_at"]
 
 
-def stream_dedupe_entries(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+def stream_dedupe_entries(spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed records with re-delivered copies dropped as they stream in."""
     base = work_dir or new_work_dir(spark, "stream_dedupe")
     stream = _source(spark, data_dir, "catalog_entries", ENTRY_SCHEMA, max_files_per_trigger)
-    J.dedupe_stream(stream, ENTRY_KEY, DEDUPE_COLUMNS, f"{base}/records", f"{base}/checkpoint")
+    with J.state_partitions(spark, state_partitions or J.default_state_partitions(spark)):
+        J.dedupe_stream(stream, ENTRY_KEY, DEDUPE_COLUMNS, f"{base}/records", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/records").select(*DEDUPE_COLUMNS)
 
 
 STREAM_DEDUPE_ENTRIES_SQL = f"SELECT DISTINCT {', '.join(DEDUPE_COLUMNS)} FROM catalog_entries"
 
 
-def stream_fetch_failures_hourly(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+def stream_fetch_failures_hourly(spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Attempts and failures per endpoint and clock hour from the fetch log as it streams in."""
     base = work_dir or new_work_dir(spark, "stream_fetch_failures")
-    J.hourly_failures(lambda: _source(spark, data_dir, "fetch_attempts", FETCH_ATTEMPT_SCHEMA, max_files_per_trigger),
-                      f"{base}/windows", f"{base}/checkpoint")
+    with J.state_partitions(spark, state_partitions or J.default_state_partitions(spark)):
+        J.hourly_failures(lambda: _source(spark, data_dir, "fetch_attempts", FETCH_ATTEMPT_SCHEMA,
+                                          max_files_per_trigger),
+                          f"{base}/windows", f"{base}/checkpoint")
     return J.read_hourly_failures(spark, f"{base}/windows")
 
 
@@ -69,13 +77,14 @@ STREAM_RECORD_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
     ("id", T.LongType())] + [(c, T.StringType()) for c in STREAM_RECORD_COLUMNS[4:]]])
 
 
-def stream_responses_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+def stream_responses_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Good records of arriving response bodies appended to the landing table, exactly once."""
     base = work_dir or new_work_dir(spark, "stream_responses")
     stream = _source(spark, data_dir, "api_responses", RESPONSE_SCHEMA, max_files_per_trigger)
-    J.responses_to_table(stream, f"{base}/records", f"{base}/quarantine", f"{base}/checkpoint",
-                         STREAM_RECORD_COLUMNS)
+    with J.state_partitions(spark, state_partitions or J.default_state_partitions(spark)):
+        J.responses_to_table(stream, f"{base}/records", f"{base}/quarantine", f"{base}/checkpoint",
+                             STREAM_RECORD_COLUMNS)
     return J.read_batches(spark, f"{base}/records", STREAM_RECORD_SCHEMA)
 
 
@@ -84,12 +93,13 @@ STREAM_VIOLATION_SCHEMA = T.StructType([
     T.StructField("element_pos", T.IntegerType()), T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def stream_rule_violations(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+def stream_rule_violations(spark: SparkSession, data_dir: str, work_dir: str | None = None, state_partitions: int | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Required-field and length checks on records as they stream in; the quarantine table."""
     base = work_dir or new_work_dir(spark, "stream_rules")
     contract = catalog_contract(spark, data_dir)
     stream = _source(spark, data_dir, "catalog_entries", ENTRY_SCHEMA, max_files_per_trigger)
-    J.rule_violations(stream, contract, f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint",
-                      ["source_id", "snapshot_day", "element_pos"])
+    with J.state_partitions(spark, state_partitions or J.default_state_partitions(spark)):
+        J.rule_violations(stream, contract, f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoint",
+                          ["source_id", "snapshot_day", "element_pos"])
     return J.read_batches(spark, f"{base}/quarantine", STREAM_VIOLATION_SCHEMA)

@@ -16,6 +16,7 @@ micro-batches, then stop; scheduling them again resumes from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,29 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
+def default_state_partitions(spark: SparkSession) -> int | None:
+    """Twice the cores available to the session (None when they cannot be read)."""
+    try:
+        return 2 * spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Run with ``partitions`` shuffle partitions, which a stateful query fixes as its number of
+    state-store partitions when it first starts (later restarts keep that number)."""
+    if not partitions:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_available(writer) -> None:
     """Start a query that consumes everything available, and wait for it to finish."""
     query = writer.trigger(availableNow=True).start()
