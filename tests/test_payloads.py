@@ -126,7 +126,9 @@ def test_landing_round_trip_keeps_good_records(spark, request, folder):
 def test_schema_inference_lists_catalog_fields(spark, sf001):
     rows = {r.field: r for r in PR.infer_payload_schema(spark, sf001).collect()}
     assert {"id", "name", "pantheon_EN", "role_EN"} <= set(rows)
-    assert rows["name"].inferred_type.startswith("STRING") or "STRING" in rows["name"].inferred_type
+    assert "STRING" in rows["name"].inferred_type
+    assert rows["*"].inferred_type.startswith("OBJECT<") and "pantheon_EN" in rows["*"].inferred_type
+    assert rows["*"].elements >= rows["name"].elements
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
