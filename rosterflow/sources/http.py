@@ -18,6 +18,7 @@ import socket
 import sys
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -66,7 +67,7 @@ def _cached_fetch(key: str, url: str, fetch: Callable[[], dict], cache_dir: str
             return json.loads(f.read().decode("utf-8"))
     result = fetch()
     filesystem.create_dir(root, recursive=True)
-    tmp = f"{path}.{socket.gethostname()}.tmp"
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(tmp) as f:
         f.write(json.dumps(result).encode("utf-8"))
     filesystem.move(tmp, path)
@@ -75,12 +76,13 @@ def _cached_fetch(key: str, url: str, fetch: Callable[[], dict], cache_dir: str
 
 def fetch_urls(urls: DataFrame, url_col: str = "url", key_cols: list[str] | None = None,
                timeout: float = 30.0, allow_file: bool = False, cache_dir: str | None = None,
-               opener: Opener | None = None) -> DataFrame:
+               opener: Opener | None = None, max_concurrency: int = 8) -> DataFrame:
     """GET every URL of ``urls`` once; returns ``key_cols`` plus (http_status, ok, body, error).
 
     URLs are stripped of surrounding white space. ``http_status`` is null on a timeout; ``ok`` is
     a 2xx answer; ``body`` is the decoded answer when ``ok`` and null otherwise; ``error`` names a
-    refused or failed request.
+    refused or failed request. Each task keeps up to ``max_concurrency`` requests in flight, since
+    fetching waits on the network rather than on the CPU.
     """
     from pyspark import cloudpickle
 
@@ -108,15 +110,18 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", key_cols: list[str] | None
                     "error": None if status is not None else "timeout"}
         return _cached_fetch(key, url, fetch, cache_dir)
 
+    def answer(rec: dict) -> dict:
+        key = json.dumps([rec[c] for c in key_cols], default=str)
+        return {**{c: rec[c] for c in key_cols}, **one(key, rec[url_col])}
+
     def run(batches):
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                key = json.dumps([rec[c] for c in key_cols], default=str)
-                res = one(key, rec[url_col])
-                rows.append({**{c: rec[c] for c in key_cols}, **res})
-            frame = pd.DataFrame(rows, columns=[*key_cols, "http_status", "ok", "body", "error"])
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, max_concurrency)) as pool:
+            for pdf in batches:
+                rows = list(pool.map(answer, pdf.to_dict("records")))
+                frame = pd.DataFrame(rows, columns=[*key_cols, "http_status", "ok", "body", "error"])
+                frame["http_status"] = frame["http_status"].astype("Int32")
+                yield frame
 
     return urls.select(*key_cols, url_col).mapInPandas(run, out_schema)
