@@ -1,12 +1,8 @@
-"""Connected components of characters linked through shared names.
+"""Groups of characters linked through shared names.
 
-Nodes are characters (``source_id``, ``id``); each distinct (node, name key) pair is an edge of a
-bipartite graph. Components are found by min-label propagation written as DataFrame joins and
-partially aggregated ``min`` per key: every round pushes the smallest node label to each name key
-and back to each node, then lets each node jump to its label's label (pointer jumping, which
-shortens long chains quickly), until no label changes. Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage so a lost executor only recomputes one round. A name
-shared by very many nodes costs a partial ``min`` per task plus an AQE-split join, not one task.
+Nodes are characters (``source_id``, ``id``) and every name key links the characters that bear it.
+Each character is linked to the smallest character with the same key, which keeps the groups and
+needs one edge per character and key. ``star_components`` finds the groups.
 """
 
 from __future__ import annotations
@@ -14,40 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.session import checkpoint_root
+from rosterflow.operators.components import star_components
 
 
-def connected_components(edges: DataFrame, node_cols: list[str], key_col: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node_cols: list[str], key_col: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has the node columns and ``key_col``. Output: node columns, ``rep`` (a struct of the
     smallest node's columns) and ``size`` (nodes in the component).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    node = F.struct(*[F.col(c) for c in node_cols])
-    edges = edges.select(node.alias("node"), key_col).distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "node").groupBy(key_col).agg(F.min("label").alias("label")))
-        pushed = (edges.join(key_label, key_col).groupBy("node").agg(F.min("label").alias("pushed")))
-        stepped = (labels.join(pushed, "node", "left")
-                   .select("node", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("pushed", "label")).alias("label")))
-        # Pointer jumping: a label is itself a node of the same component, so taking the label's
-        # own label is safe and halves the remaining chains each round.
-        jumps = stepped.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
-        new_labels = (stepped.join(jumps, "label", "left")
-                      .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-                      .withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
-                      .checkpoint(eager=True))
-        changed = new_labels.where(F.col("_changed")).limit(1).count()
-        labels = new_labels.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    edges = edges.select(F.struct(*[F.col(c) for c in node_cols]).alias("node"), key_col).distinct()
+    hubs = edges.groupBy(key_col).agg(F.min("node").alias("hub"))
+    roots = star_components(edges.join(hubs, key_col).select("node", "hub"))
+    labels = (edges.select("node").distinct().join(roots, "node", "left")
+              .select("node", F.coalesce("root", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select(*[F.col(f"node.{c}").alias(c) for c in node_cols], F.col("label").alias("rep"), "size"))
