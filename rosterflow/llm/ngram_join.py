@@ -83,7 +83,8 @@ def _sets(batch: pa.RecordBatch, hasher: WordHasher, n: int) -> Iterator[tuple[i
     words, _, at = hasher.words(batch.column("text"))
     for i in range(batch.num_rows):
         found = shingles(words[at[i]:at[i + 1]], n)
-        yield i, found, int(mix(mix(found).sum(dtype=U64) + U64(len(found))).view(np.int64)) if len(found) else 0
+        total = mix(found).sum(keepdims=True) + U64(len(found))
+        yield i, found, int(mix(total).view(np.int64)[0])
 
 
 def _profiles(n: int):
