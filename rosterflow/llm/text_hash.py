@@ -44,16 +44,16 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of a column; ``lower`` folds A-Z, ``stem`` adds a hash of the first bytes."""
+    """Hashes the words of a column; ``lower`` folds A-Z, ``stems`` adds hashes of the first bytes."""
 
-    def __init__(self, lower: bool = True, stem: int = 0):
-        self.lower, self.stem, self.powers = lower, stem, _powers(PIECE + 4096)
+    def __init__(self, lower: bool = True, stems: tuple[int, ...] = ()):
+        self.lower, self.stems, self.powers = lower, stems, _powers(PIECE + 4096)
 
     def words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(hashes, stem hashes, first word of each row with the total at the end)."""
+        """(hashes, a row of stem hashes for each length, first word of each row with the total at the end)."""
         data, offsets = utf8(column)
         first, last = int(offsets[0]), int(offsets[-1])
-        out, stems, starts = [np.zeros(0, U64)], [np.zeros(0, U64)], [np.zeros(0, np.int64)]
+        out, stems, starts = [np.zeros(0, U64)], [np.zeros((len(self.stems), 0), U64)], [np.zeros(0, np.int64)]
         at = first
         while at < last:
             end = min(at + PIECE, last)
@@ -63,7 +63,7 @@ class WordHasher:
             h, s, p = self._piece(data[at:end], offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, end)] - at)
             out.append(h), stems.append(s), starts.append(p + at)
             at = end
-        return (np.concatenate(out), np.concatenate(stems), np.searchsorted(np.concatenate(starts), offsets))
+        return (np.concatenate(out), np.concatenate(stems, 1), np.searchsorted(np.concatenate(starts), offsets))
 
     def _piece(self, data, breaks):
         inside = ~SEPARATOR[data]
@@ -72,7 +72,7 @@ class WordHasher:
         opens[breaks] = inside[breaks]
         starts = np.flatnonzero(opens)
         if not len(starts):
-            return np.zeros(0, U64), np.zeros(0, U64), starts
+            return np.zeros(0, U64), np.zeros((len(self.stems), 0), U64), starts
         closes = inside.copy()
         closes[:-1] &= ~inside[1:] | opens[1:]
         ends = np.flatnonzero(closes) + 1
@@ -82,10 +82,9 @@ class WordHasher:
         total = np.zeros(len(data) + 1, U64)
         np.cumsum(((LOWER[data] if self.lower else data).astype(U64) + U64(1)) * power[:len(data)], out=total[1:])
         hashed = mix((total[ends] - total[starts]) * inverse[starts])
-        if not self.stem:
-            return hashed, hashed[:0], starts
-        cut = np.minimum(ends, starts + self.stem)
-        return hashed, mix((total[cut] - total[starts]) * inverse[starts] + U64(7)), starts
+        cuts = [np.minimum(ends, starts + n) for n in self.stems]
+        stems = [mix((total[cut] - total[starts]) * inverse[starts] + U64(n)) for n, cut in zip(self.stems, cuts)]
+        return hashed, np.array(stems, U64).reshape(len(stems), -1), starts
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
