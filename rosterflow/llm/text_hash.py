@@ -84,7 +84,7 @@ class WordHasher:
         hashed = mix((total[ends] - total[starts]) * inverse[starts])
         cuts = [np.minimum(ends, starts + n) for n in self.stems]
         stems = [mix((total[cut] - total[starts]) * inverse[starts] + U64(n)) for n, cut in zip(self.stems, cuts)]
-        return hashed, np.array(stems, U64).reshape(len(stems), -1), starts
+        return hashed, np.array(stems, U64).reshape(len(stems), len(hashed)), starts
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
