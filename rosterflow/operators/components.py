@@ -37,6 +37,7 @@ def star_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     a, b = edges.columns
     edges = edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).where("src <> dst").distinct()
+    edges = edges.checkpoint(eager=True)
     seen = None
     while True:
         edges = _small_star(_large_star(edges)).checkpoint(eager=True)
