@@ -118,13 +118,12 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, nth, encoder = TaskContext.get().partitionId(), Counter(), WordTokens(tokenizer, spaceless_words)
+        part, nth, encoder = TaskContext.get().partitionId(), Counter(), WordTokens(tokenizer, spaceless_words, lower=True)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = (batch.column("text")[i].as_py() for i in range(batch.num_rows))
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     length = len(own) // 4

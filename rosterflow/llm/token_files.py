@@ -108,6 +108,18 @@ class TokenFile:
     def document(self, i: int) -> np.ndarray:
         return self.tokens(np.arange(self.ends[i - 1] if i else 0, self.ends[i]))
 
+    def checksums(self, tokens_at_once: int = 500_000) -> list[int]:
+        """CRC-32 of every document's ids, for many documents at a time."""
+        out, i = [], 0
+        while i < len(self.ends):
+            start = int(self.ends[i - 1]) if i else 0
+            stop = max(i + 1, int(np.searchsorted(self.ends, start + tokens_at_once)))
+            run = memoryview(self.tokens(np.arange(start, self.ends[stop - 1])).tobytes())
+            at = np.concatenate([[0], self.ends[i:stop] - start]) * 4
+            out += [zlib.crc32(run[a:b]) for a, b in zip(at, at[1:])]
+            i = stop
+        return out
+
 
 def file_content(part: int, before: int, doc_ids: list[int | None], texts: list[bytes]) -> bytes:
     ends = np.cumsum([len(x) // 4 for x in texts])
@@ -132,8 +144,8 @@ def _write(tokenizer: str, end_id: int, folder: str, file_tokens: int):
             return pa.RecordBatch.from_pydict({"name": [name], "part": [part], "n_tokens": [size]})
 
         for batch in batches:
-            texts_in = (batch.column("text")[i].as_py() for i in range(batch.num_rows))
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts_in)):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = encoder.encode(text.as_py())
                 docs.append(doc), texts.append(ids + end)
                 size += len(ids) // 4 + 1
                 if size >= file_tokens:
@@ -154,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
-    (docs.repartitionByRange(F.col("doc_id").asc_nulls_first(), "text")
+    (docs.repartitionByRange(F.col("doc_id").asc_nulls_first())
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
      .mapInArrow(_write(tokenizer, end_id, f"{folder}/tokens", file_tokens), "name string, part long, n_tokens long")
      .write.parquet(f"{folder}/files"))
@@ -170,7 +182,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "name": [name] * len(starts), "part": [file.part] * len(starts),
                 "doc_id": pa.array(file.doc_ids, pa.int64(), mask=~file.present),
                 "start": starts + file.before, "n_tokens": file.ends - starts,
-                "ids_crc32": pa.array([zlib.crc32(file.document(i).tobytes()) for i in range(len(starts))], pa.int64())})
+                "ids_crc32": pa.array(file.checksums(), pa.int64())})
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

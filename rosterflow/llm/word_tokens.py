@@ -2,17 +2,19 @@
 
 Texts are cut only where the tokenizer itself always cuts, so joining the ids of the parts gives the
 ids of the text. Parts are looked up in a dictionary of bounded size, and only new ones go to the
-library, in one batch for many texts.
+library.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable
 
-MAX_WORDS = 300_000
-BATCH_CHARS = 2_000_000
+MAX_WORDS = 500_000
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "Ġ"
 #: White space as the tokenizers see it: Python's class without four control characters.
 SPACE = r"[^\S\x1c-\x1f]"
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
@@ -31,43 +33,38 @@ def spaced_words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
-class WordTokens:
-    """``encode`` gives each text's ids as little-endian unsigned 32-bit integers in bytes."""
+class WordTokens(dict):
+    """``encode`` gives a text's ids as little-endian unsigned 32-bit integers in bytes.
 
-    def __init__(self, path: str, parts: Callable[[str], list[str]], max_words: int = MAX_WORDS):
+    The dictionary itself holds the ids of parts met lately; a part that is missing is encoded then.
+    """
+
+    def __init__(self, path: str, parts: Callable[[str], list[str]], lower: bool = False, max_words: int = MAX_WORDS):
+        """``lower``: the tokenizer lower-cases, so ASCII words need no entry for each way to write them."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.library, self.parts, self.max_words = Tokenizer.from_file(path), parts, max_words
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(self.parts(text or ""))
-            size += len(text or "")
-            if size >= BATCH_CHARS:
-                yield from self._join(waiting)
-                waiting, size = [], 0
-        yield from self._join(waiting)
-
-    def _join(self, waiting: list[list[str]]) -> list[bytes]:
-        if len(self.known) > self.max_words:
-            self.known = {}
-        known = self.known
-        new = set().union(*waiting).difference(known)
-        # A comma or full stop after letters is a token of its own.
-        ends = {x for x in new if x[-1:] in (",", ".") and x[:-1].lstrip(" ").isalpha()}
-        self._learn((new - ends) | ({x[:-1] for x in ends} | {",", "."} if ends else set()))
-        for x in ends:
-            known[x] = known[x[:-1]] + known[x[-1]]
-        return [b"".join(map(known.__getitem__, parts)) for parts in waiting]
-
-    def _learn(self, words: set[str]) -> None:
-        import numpy as np
-
-        todo = sorted(words.difference(self.known))
-        for i in range(0, len(todo), 20_000):
-            for word, found in zip(todo[i:i + 20_000], self.library.encode_batch(todo[i:i + 20_000],
-                                                                                 add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        super().__init__()
+        self.library, self.parts, self.lower, self.max_words = Tokenizer.from_file(path), parts, lower, max_words
+        self.model = self.library.model
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > self.max_words:  # parts not met again until the next time are forgotten
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, self.parts(text or "")))
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            if part[-1:] in (",", ".") and part[:-1].lstrip(" ").isalpha():  # a token of its own after letters
+                ids = self[part[:-1]] + self[part[-1]]
+            elif part.isascii() and part.lstrip(" ").isalpha():  # one word to any tokenizer here: its model will do
+                word = part.lower() if self.lower else part
+                ids = self[word] if word != part else array(
+                    "I", [t.id for t in self.model.tokenize(part.replace(" ", BYTE_SPACE))]).tobytes()
+            else:
+                ids = array("I", self.library.encode(part, add_special_tokens=False).ids).tobytes()
+        self[part] = ids
+        return ids

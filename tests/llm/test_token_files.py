@@ -25,9 +25,9 @@ def _texts():
 def test_joined_words_equal_whole_texts(file, parts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     want = Tokenizer.from_file(path).encode_batch(_texts(), add_special_tokens=False)
-    got = word_tokens.WordTokens(path, parts, max_words=50).encode(_texts())
-    for text, w, g in zip(_texts(), want, got, strict=True):
-        assert np.frombuffer(g, "<u4").tolist() == w.ids, repr(text)
+    words = word_tokens.WordTokens(path, parts, parts is word_tokens.spaceless_words, max_words=50)
+    for text, w in zip(_texts(), want, strict=True):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == w.ids, repr(text)
 
 
 def test_any_token_can_be_read():
@@ -38,6 +38,7 @@ def test_any_token_can_be_read():
         for places in (np.arange(5000), rng.integers(0, 5000, 3), rng.permutation(5000)[:900], np.array([4999])):
             assert (file.tokens(places) == ids[places]).all()
         assert (file.document(1) == ids[40:]).all() and file.before == 7
+        assert file.checksums(30) == [zlib.crc32(ids[:40].tobytes()), zlib.crc32(ids[40:].tobytes())]
     assert len(token_files.TokenFile(token_files.file_content(0, 0, [], [])).ends) == 0
 
 
