@@ -9,12 +9,15 @@ below one fixed threshold is dropped, as is every one that breaks a plain rule.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 16
 PSEUDO_COUNT = 5.0
+TARGET_DOCS = 20_000
 LEAST_SCORE = -0.1
 
 
@@ -30,23 +33,23 @@ def _pair(hashes: str):
     return lambda x, i: F.xxhash64(x, F.get(hashes, i + 1))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """One row with the array ``ratios``: each bucket's log-ratio of target to corpus frequency."""
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+    """Each bucket's log-ratio of target to corpus frequency.
+
+    The corpus counts cover every document. The target's are of at most ``TARGET_DOCS`` trusted ones.
+    """
     trusted = trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
+    trusted = F.broadcast(trusted.orderBy(F.xxhash64("_trusted"), "_trusted").limit(TARGET_DOCS))
     rows = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
     grams = _words(rows, F.coalesce("text", F.lit("")), [F.col("_trusted").isNotNull().cast("int").alias("target")])
     counts = (grams.select("target", F.explode(F.concat("_hashes", F.transform("_hashes", _pair("_hashes")))).alias("gram"))
-              .groupBy(F.pmod("gram", F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("all"), F.sum("target").alias("target")))
-    totals = counts.agg(F.sum("all").alias("all_n"), F.sum("target").alias("target_n"))
-    # Never more rows than buckets come together here.
-    per_bucket = docs.sparkSession.range(buckets).join(counts, F.col("id") == F.col("bucket"), "left")
-    lists = per_bucket.agg(F.array_sort(F.collect_list(F.struct(
-        "id", F.coalesce("all", F.lit(0)).alias("all"), F.coalesce("target", F.lit(0)).alias("target")))).alias("b"))
-    share = F.col("target_n") / F.col("all_n")
-    return (lists.join(F.broadcast(totals), F.lit(True))
-            .select(F.transform("b", lambda x: F.coalesce(F.log(
-                (x["target"] + PSEUDO_COUNT) / (x["all"] * share + PSEUDO_COUNT)), F.lit(0.0))).alias("ratios")))
+              .groupBy(F.pmod("gram", F.lit(BUCKETS)).cast("int").alias("bucket"))
+              .agg(F.count(F.lit(1)).alias("all"), F.sum("target").alias("target"))).collect()  # a row for each bucket
+    share = sum(r["target"] for r in counts) / max(sum(r["all"] for r in counts), 1)
+    out = [0.0] * BUCKETS
+    for r in counts:
+        out[r["bucket"]] = round(math.log((r["target"] + PSEUDO_COUNT) / (r["all"] * share + PSEUDO_COUNT)), 3)
+    return out
 
 
 def _repeat_words(rows: DataFrame) -> DataFrame:
@@ -77,8 +80,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     rules count.
     """
     # A bounded table, sent along as a constant.
-    ratios = log_ratios(docs, trusted).first()["ratios"]
-    ratios = F.from_json(F.lit(str([round(x, 3) for x in ratios])), "array<float>")
+    ratios = F.from_json(F.lit(str(log_ratios(docs, trusted))), "array<float>")
     weight = lambda h: F.get(ratios, F.pmod(h, F.lit(BUCKETS)).cast("int"))
     rows = _repeat_words(_words(docs, F.coalesce("text", F.lit("")), [F.col("doc_id")]))
     rows = rows.withColumn("_pairs", F.transform("_hashes", _pair("_hashes")))
