@@ -2,8 +2,7 @@
 
 Counting is a partial (map-side) hash aggregate followed by a final aggregate after one shuffle on
 the grouping key, so a dominant value costs one counter per task, not a hot reducer. Ranks are
-computed per report column over the counted values; the window is bounded by the number of
-distinct values of a column, never by the number of rows.
+numbered over the sorted counted values in every partition, never in one task.
 """
 
 from __future__ import annotations
@@ -21,28 +20,11 @@ def project(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols)
 
 
-# Up to this many counted values are ranked by one window task; beyond it ranks are numbered in a
-# distributed sort. The bound is checked on the actual number of values before choosing.
-MAX_VALUES_PER_RANK_TASK = 2_000_000
-
-
 def rank_counts(counts: DataFrame, partition_cols: list[str], value_col: str = "value",
                 count_col: str = "count") -> DataFrame:
     """Add ``position``: 1.. by count descending, ties by value ascending (code-point order),
-    restarting for each combination of ``partition_cols``.
-
-    When the counted values are few (checked: at most ``MAX_VALUES_PER_RANK_TASK``) a window ranks
-    them; otherwise :func:`distributed_positions` numbers them without gathering them in one task.
-    """
-    order = [F.col(count_col).desc(), F.col(value_col).asc()]
-    # The counted values are checkpointed first, so the size check and the ranking both read the
-    # (small) checkpoint and the input is scanned only once.
-    checkpoint_root(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    if counts.count() > MAX_VALUES_PER_RANK_TASK:
-        return distributed_positions(counts, partition_cols, order)
-    w = Window.partitionBy(*partition_cols) if partition_cols else Window.partitionBy(F.lit(0))
-    return counts.withColumn("position", F.row_number().over(w.orderBy(*order)).cast("bigint"))
+    restarting for each combination of ``partition_cols``."""
+    return distributed_positions(counts, partition_cols, [F.col(count_col).desc(), F.col(value_col).asc()])
 
 
 def distributed_positions(df: DataFrame, partition_cols: list[str], order: list) -> DataFrame:
@@ -176,20 +158,19 @@ def spelling_variants(df: DataFrame, col: str) -> DataFrame:
 def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows, nulls, empty strings, distinct values and lengths per column.
 
-    The columns are unpivoted to (column_name, value) and counted per distinct value first, so the
-    exact distinct count costs one shuffle of distinct pairs (partially aggregated map-side) rather
-    than one expanded copy of the data per column.
+    The columns are unpivoted to (column_name, value) and counted per distinct value first. Values are
+    told apart by their SHA-256 digest, so long titles and addresses aren't shuffled.
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("p")).select("p.column_name", "p.value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ])).alias("p")).select("p.column_name", F.sha2("p.value", 256).alias("digest"), F.length("p.value").alias("length"))
+    per_value = pairs.groupBy("column_name", "digest", "length").agg(F.count(F.lit(1)).alias("n"))
     # Every row gives one pair per column, so a column's pair count is the table's row count.
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empties"),
-        F.count("value").cast("bigint").alias("distinct"),
-        F.min(F.length("value")).cast("bigint").alias("min_length"),
-        F.max(F.length("value")).cast("bigint").alias("max_length"),
+        F.sum(F.when(F.col("length").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
+        F.sum(F.when(F.col("length") == 0, F.col("n")).otherwise(0)).cast("bigint").alias("empties"),
+        F.count("digest").cast("bigint").alias("distinct"),
+        F.min("length").cast("bigint").alias("min_length"),
+        F.max("length").cast("bigint").alias("max_length"),
     )
