@@ -12,8 +12,9 @@ def strip_ws(col: Column) -> Column:
 
 
 def fold(col: Column) -> Column:
-    """Folded form for loose matching: white space stripped at both ends, then lower-cased."""
-    return F.lower(strip_ws(col))
+    """Folded form for loose matching: white space stripped at both ends, then lower-cased character by
+    character. ``lower`` maps two letters by their context or to two characters; those are mapped first."""
+    return F.lower(F.translate(strip_ws(col), "İΣ", "iσ"))
 
 
 def rule_length(col: Column) -> Column:

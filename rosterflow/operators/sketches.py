@@ -4,21 +4,17 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
 sketch behind ``percentile_approx``; both are partial aggregates whose buffers have a fixed size,
 so they scale with the number of groups, not rows.
 
-Heavy hitters use Misra-Gries summaries: each partition keeps at most ``k`` counters while it
-streams through its rows (in Arrow batches), the per-partition summaries (``k`` rows each) are
-summed per value, and a value's summed counter underestimates its count by at most N / (k + 1).
+Heavy hitters come from the frequent-items sketch behind ``approx_top_k``, which tracks a fixed number
+of values.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.session import checkpoint_root
-
 
 def approx_distinct(df: DataFrame, group_cols: list[str], col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values of ``col`` per group (HyperLogLog++, relative sd ``rsd``)."""
@@ -33,38 +29,17 @@ def approx_percentiles(df: DataFrame, group_col: str, col: str, percents: list[i
     return res.select(group_col, "n", *[F.col("_p")[i].alias(f"p{p}") for i, p in enumerate(percents)])
 
 
-def _misra_gries(col: str, k: int):
-    def summarize(batches):
-        counters: dict = {}
-        seen = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            seen += len(values)
-            for value, count in values.value_counts().items():
-                counters[value] = counters.get(value, 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        rows = [(v, c, False) for v, c in counters.items()] + [(None, seen, True)]
-        yield pd.DataFrame(rows, columns=["value", "count", "is_total"])
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.02, error: float = 0.005) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.02, error: float = 0.005,
+                  tracked: int = 10_000) -> DataFrame:
     """Values holding at least ``support`` of the non-null rows, with estimated counts.
 
-    One pass over the data. With k = ceil(1 / error) counters per partition the estimate is at most
-    ``error`` * N below the true count, so every value at or above ``support`` is reported and no
-    value below ``support - error`` is. Output: (value, est_count, total).
+    One pass with Spark's frequent-items sketch of at most ``tracked`` values. Every value at or above
+    ``support`` is reported and none below ``support - error``. Output: (value, est_count, total).
     """
-    k = math.ceil(1 / error)
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries(col, k), "value string, count long, is_total boolean")
-    # The summaries (at most k + 1 rows per partition) are checkpointed, so the data is read once
-    # and the total and the candidates both come from the checkpoint.
-    checkpoint_root(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    candidates = summaries.where(~F.col("is_total")).groupBy("value").agg(F.sum("count").alias("count"))
-    return (candidates.where(F.col("count") >= F.lit((support - error) * total))
-            .select("value", F.col("count").cast("double").alias("est_count"), F.lit(total).alias("total")))
+    most = math.ceil(1 / (support - error))  # no more values can be that frequent
+    value = F.col(col).cast("string")
+    top = df.where(value.isNotNull()).agg(F.call_function("approx_top_k", value, F.lit(most), F.lit(tracked)).alias("top"),
+                                          F.count(F.lit(1)).alias("total"))
+    return (top.select(F.explode("top").alias("t"), "total")
+            .select(F.col("t.item").alias("value"), F.col("t.count").cast("double").alias("est_count"), "total")
+            .where(F.col("est_count") >= F.lit(support - error) * F.col("total")))

@@ -89,3 +89,10 @@ def test_reasons(spark):
     assert got[4] == "no_records" and got[6] == "malformed" and got[8] == "malformed"
     assert got[9] == "empty" and got[13] == "empty" and got[10] == "status" and got[1] is None
     assert got[11] == "no_records" and got[7] == "no_records" and got[5] is None
+
+
+def test_folding_maps_each_character_by_itself(spark):
+    from rosterflow.functions.text import fold
+
+    df = spark.createDataFrame([(" ΟΔΟΣ ",), ("İX",)], "v string")
+    assert [r[0] for r in df.select(fold(F.col("v"))).collect()] == ["οδοσ", "ix"]
