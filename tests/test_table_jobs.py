@@ -105,3 +105,14 @@ def test_create_catalog_table_is_idempotent_and_enforces_rules(spark, sf0001):
     assert again.count() == 13 and spark.table(name).count() == 1
     with pytest.raises(Exception):
         spark.sql(f"INSERT INTO {name} (id, free) VALUES (2, 'true')")
+
+
+def test_rows_that_arrive_late_reach_the_master(spark, sf0001):
+    entries = spark.read.parquet(f"{sf0001}/catalog_entries.parquet")
+    late = "date_diff(ingested_at, snapshot_day) > 1"
+    assert entries.where(late).count() > 0
+    master_dir = new_work_dir(spark, "late_master")
+    TJ.merge_into_master(entries.where(f"NOT ({late})"), master_dir)
+    got = TJ.merge_into_master(entries.where(late), master_dir)
+    want = TJ.merge_into_master(entries, new_work_dir(spark, "whole_master"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
