@@ -2,13 +2,13 @@
 replace the catalog table, export the two category columns and report their frequencies.
 
 Every step reads what the step before it wrote, so the run is a chain of small Spark jobs whose
-inputs are durable: a lost executor or a stopped run is resumed by running again with the same
-work folder (the fetch cache keeps every endpoint to one request per run), and a rerun replaces
-every output.
+inputs are durable: a stopped run is resumed by running again with the same work folder and run id,
+and a new run asks every endpoint anew and replaces every output.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,9 @@ from rosterflow.plans.table_jobs import CATEGORY_COLUMNS, CatalogTable, export_c
 from rosterflow.schemas import CATALOG_FIELDS
 from rosterflow.sources.http import Opener, fetch_urls
 from rosterflow.sources.jdbc import JdbcTarget
-from rosterflow.sources.json_files import read_json, write_json_lines
+from rosterflow.sources.json_files import write_json_lines
 from rosterflow.sources.tables import read_written, write_table
 
-LANDED_SCHEMA = "source_id bigint, element_pos int, id bigint, " + ", ".join(
-    f"`{c}` string" for c in CATALOG_FIELDS[1:])
-
-
 @dataclass(frozen=True)
 class RefreshResult:
     """What a refresh produced: the report, the checks and whether the table was replaced."""
@@ -39,10 +35,13 @@ class RefreshResult:
 
 
 def fetch_endpoints(endpoints: DataFrame, work_dir: str, timeout: float = 30.0, allow_file: bool = False,
-                    opener: Opener | None = None) -> DataFrame:
-    """GET every endpoint once and store what it answered under ``work_dir/fetched``."""
+                    opener: Opener | None = None, run_id: str | None = None) -> DataFrame:
+    """GET every endpoint once in this run and store what it answered under ``work_dir/fetched``.
+
+    Each run asks anew. To resume a stopped run, pass the ``run_id`` it had: answers it got are kept.
+    """
     fetched = fetch_urls(endpoints, "url", ["source_id"], timeout=timeout, allow_file=allow_file,
-                         cache_dir=f"{work_dir}/fetch_cache", opener=opener)
+                         cache_dir=f"{work_dir}/fetch_cache/{run_id or uuid.uuid4().hex}", opener=opener)
     write_table(fetched, f"{work_dir}/fetched")
     return read_written(endpoints.sparkSession, f"{work_dir}/fetched")
 
@@ -80,7 +79,7 @@ def land_fetched(fetched: DataFrame, work_dir: str) -> DataFrame:
         "source_id", F.lit(None).cast("int").alias("element_pos"), F.col("body").alias("raw"))
     write_table(parsed.where(F.col("bad")).select("source_id", "element_pos", "raw").unionByName(unusable),
                 f"{work_dir}/quarantine")
-    return read_json(spark, f"{work_dir}/landing", LANDED_SCHEMA)
+    return parsed.where(~F.col("bad")).drop("bad", "raw")
 
 
 def check_records(records: DataFrame, contract: R.TableContract, key_scope: list[str]) -> DataFrame:
@@ -95,18 +94,21 @@ def check_records(records: DataFrame, contract: R.TableContract, key_scope: list
 
 def daily_refresh(spark: SparkSession, endpoints: DataFrame, rules: DataFrame, work_dir: str,
                   target: CatalogTable | JdbcTarget, timeout: float = 30.0, allow_file: bool = False,
-                  opener: Opener | None = None, key_scope: list[str] | None = None) -> RefreshResult:
+                  opener: Opener | None = None, key_scope: list[str] | None = None,
+                  run_id: str | None = None) -> RefreshResult:
     """Run the whole refresh for ``endpoints`` (source_id, url) under the table ``rules``.
 
     The target table is created from the rules if absent and its rows are replaced only when
-    every check passes; otherwise the old table stays and the violations are reported.
+    every check passes; otherwise the old table stays and the violations are reported. Ids are an
+    endpoint's own, so keys are checked within each endpoint unless ``key_scope`` says otherwise.
+    ``run_id`` names the run, to resume it after a stop.
     """
     contract = R.read_contract(rules)
-    fetched = fetch_endpoints(endpoints, work_dir, timeout, allow_file, opener)
+    fetched = fetch_endpoints(endpoints, work_dir, timeout, allow_file, opener, run_id)
     records = land_fetched(fetched, work_dir)
     if isinstance(target, CatalogTable):
         R.create_table(spark, contract, target.name, target.location)
-    write_table(check_records(records, contract, key_scope or []), f"{work_dir}/violations")
+    write_table(check_records(records, contract, ["source_id"] if key_scope is None else key_scope), f"{work_dir}/violations")
     violations = spark.read.parquet(f"{work_dir}/violations")
     loaded = violations.limit(1).count() == 0
     if loaded:

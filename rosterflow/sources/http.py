@@ -7,7 +7,7 @@ otherwise read the executors' own files), and only http(s) is requested otherwis
 
 Exactly one request per URL and run: with ``cache_dir`` (a folder shared by all executors, one per
 run) every answer is stored there before the task returns, and a retried task reads the stored
-answer instead of asking again.
+answer instead of asking again. Timeouts and failures are kept for one call of ``fetch_urls`` only.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import hashlib
 import json
 import socket
 import sys
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -24,6 +25,8 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from rosterflow.sources.shared_files import open_store, qualified, write_whole
+
 FETCH_SCHEMA = "http_status int, ok boolean, body string, error string"
 
 # An opener takes (url, timeout in seconds) and returns (status or None on timeout, body bytes or None).
@@ -31,10 +34,20 @@ Opener = Callable[[str, float], tuple]
 
 
 def urllib_opener(url: str, timeout: float) -> tuple:
-    """GET ``url`` with urllib: (status, body bytes); status None on timeout."""
+    """GET ``url`` with urllib: (status, body bytes); status None on timeout.
+
+    ``timeout`` holds for the whole answer, not for each read, so an endpoint that sends a byte now and then
+    can't hold its task.
+    """
+    end = time.monotonic() + timeout
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return getattr(resp, "status", 200) or 200, resp.read()
+            parts = []
+            while part := resp.read1(1 << 16):
+                parts.append(part)
+                if time.monotonic() > end:
+                    return None, b""
+            return getattr(resp, "status", 200) or 200, b"".join(parts)
     except urllib.error.HTTPError as err:
         return err.code, err.read() or b""
     except (socket.timeout, TimeoutError):
@@ -45,32 +58,19 @@ def urllib_opener(url: str, timeout: float) -> tuple:
         raise
 
 
-def _cache_fs(cache_dir: str):
-    from pyarrow import fs
-
-    if cache_dir.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + cache_dir[len("file:"):].lstrip("/")
-    if "://" in cache_dir:
-        return fs.FileSystem.from_uri(cache_dir)
-    return fs.LocalFileSystem(), cache_dir
-
-
-def _cached_fetch(key: str, url: str, fetch: Callable[[], dict], cache_dir: str | None) -> dict:
+def _cached_fetch(key: str, url: str, fetch: Callable[[], dict], cache_dir: str | None, attempt: str) -> dict:
     if cache_dir is None:
         return fetch()
-    filesystem, root = _cache_fs(cache_dir)
+    filesystem, root = open_store(cache_dir)
     name = hashlib.sha256(f"{key}\n{url}".encode()).hexdigest()
-    path = f"{root.rstrip('/')}/{name}.json"
-    info = filesystem.get_file_info(path)
-    if info.type.name == "File":
-        with filesystem.open_input_stream(path) as f:
-            return json.loads(f.read().decode("utf-8"))
+    # Timeouts and failures hold for this attempt only: a resumed run asks again.
+    for known in (name, f"{attempt}-{name}"):
+        if filesystem.get_file_info(f"{root.rstrip('/')}/{known}.json").type.name == "File":
+            with filesystem.open_input_stream(f"{root.rstrip('/')}/{known}.json") as f:
+                return json.loads(f.read().decode("utf-8"))
     result = fetch()
-    filesystem.create_dir(root, recursive=True)
-    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(tmp) as f:
-        f.write(json.dumps(result).encode("utf-8"))
-    filesystem.move(tmp, path)
+    name = name if result["http_status"] is not None else f"{attempt}-{name}"
+    write_whole(f"{cache_dir.rstrip('/')}/{name}.json", json.dumps(result).encode("utf-8"))
     return result
 
 
@@ -81,13 +81,16 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", key_cols: list[str] | None
 
     URLs are stripped of surrounding white space. ``http_status`` is null on a timeout; ``ok`` is
     a 2xx answer; ``body`` is the decoded answer when ``ok`` and null otherwise; ``error`` names a
-    refused or failed request. Each task keeps up to ``max_concurrency`` requests in flight, since
+    refused or failed request or an answer that isn't UTF-8. Each task keeps up to ``max_concurrency`` requests in flight, since
     fetching waits on the network rather than on the CPU.
     """
     from pyspark import cloudpickle
 
     # Ship this module's helpers with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(sys.modules[open_store.__module__])
+    cache_dir = qualified(urls.sparkSession, cache_dir) if cache_dir else None
+    attempt = uuid.uuid4().hex
     key_cols = key_cols or []
     get = opener or urllib_opener
     out_schema = ", ".join(f"`{c}` {t}" for c, t in urls.select(*key_cols).dtypes)
@@ -105,10 +108,12 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", key_cols: list[str] | None
             except Exception as err:
                 return {"http_status": None, "ok": False, "body": None, "error": type(err).__name__}
             ok = status is not None and 200 <= status <= 299
-            return {"http_status": status, "ok": ok,
-                    "body": body.decode("utf-8") if ok and body is not None else None,
-                    "error": None if status is not None else "timeout"}
-        return _cached_fetch(key, url, fetch, cache_dir)
+            try:
+                text = body.decode("utf-8") if ok and body is not None else None
+            except UnicodeDecodeError as err:
+                return {"http_status": status, "ok": False, "body": None, "error": type(err).__name__}
+            return {"http_status": status, "ok": ok, "body": text, "error": None if status is not None else "timeout"}
+        return _cached_fetch(key, url, fetch, cache_dir, attempt)
 
     def answer(rec: dict) -> dict:
         key = json.dumps([rec[c] for c in key_cols], default=str)

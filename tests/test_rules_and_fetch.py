@@ -31,3 +31,11 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_undecodable_answers_are_error_rows(spark):
+    from rosterflow.sources.http import fetch_urls
+
+    urls = spark.createDataFrame([("http://a.invalid",), ("http://b.invalid",)], "url string")
+    got = fetch_urls(urls, opener=lambda url, timeout: (200, b"caf\xe9" if url[7] == "a" else b"[]")).collect()
+    assert {(r.ok, r.body, r.error) for r in got} == {(False, None, "UnicodeDecodeError"), (True, "[]", None)}
