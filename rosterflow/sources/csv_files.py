@@ -32,15 +32,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     written as ``""`` so no row is lost."""
     strings = [c for c, t in df.dtypes if t == "string"]
     (df.na.fill("", strings).write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("comment", "\u0000")  # else the writer quotes values that start with #
      .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE)).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None,
-             na_values: list[str] | None = None) -> DataFrame:
+             na_values: list[str] | None = None, infer_types: bool = False) -> DataFrame:
     """Read CSV written by :func:`write_csv` (records may span lines). ``""`` reads as null;
-    ``na_values`` turns further tokens into nulls."""
+    ``na_values`` turns further tokens into nulls. Without a ``schema`` columns are strings, or of the
+    types their values have in common with ``infer_types``."""
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", "false")
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", str(infer_types).lower())
     df = reader.csv(path)
     if na_values:
         for c in df.columns:
