@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("api_sources", "api_responses", "catalog_entries", "fetch_attempts", "column_rules")
+TABLES = ("api_sources", "api_responses", "catalog_entries", "fetch_attempts", "refresh_steps", "column_rules")
 
 
 def duckdb_rows(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
