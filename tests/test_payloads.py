@@ -3,6 +3,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from rosterflow.operators import payloads
 from rosterflow.plans import payload_reports as PR
 from tests import payload_reference as ref
 from tests.oracle import assert_same_rows
@@ -177,3 +178,12 @@ def test_landing_quarantine_holds_bad_elements_and_unusable_bodies(spark, reques
     got = Counter((r.response_id, r.element_pos, r.reason)
                   for r in spark.read.parquet(f"{base}/quarantine").collect())
     assert got == want
+
+
+def test_repeated_keys_and_imitated_end_marks(spark):
+    bodies = ['[{"id":1,"name":"a","name":"b"},{"id":2}]', '[{"id":1}],"\\u0000"] tail', '[{"id":1}]] tail', '[{"id":1}] [2]',
+              '[{"id":1}],["x"]']
+    df = spark.createDataFrame([(i, 1, 200, b) for i, b in enumerate(bodies)],
+                               "response_id long, source_id long, http_status int, body string")
+    got = payloads.parse_response_bodies(df).select("response_id", "id", "name", "bad").collect()
+    assert sorted(map(tuple, got)) == [(0, 1, "b", False), (0, 2, None, False)]
