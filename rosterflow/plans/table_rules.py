@@ -145,7 +145,6 @@ def create_catalog_table(spark: SparkSession, data_dir: str, table: str | None =
     table = table or f"catalog_{uuid.uuid4().hex[:12]}"
     location = location or new_work_dir(spark, "catalog_table")
     R.create_table(spark, contract, table, location)
-    R.create_table(spark, contract, table, location)
     return R.describe_table(spark, table)
 
 

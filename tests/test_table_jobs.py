@@ -116,3 +116,11 @@ def test_rows_that_arrive_late_reach_the_master(spark, sf0001):
     got = TJ.merge_into_master(entries.where(late), master_dir)
     want = TJ.merge_into_master(entries, new_work_dir(spark, "whole_master"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_creating_the_table_again_keeps_its_rows(spark, sf0001):
+    place = ("created_twice", new_work_dir(spark, "created_twice"))
+    first = TR.create_catalog_table(spark, sf0001, *place).collect()
+    spark.sql("INSERT INTO created_twice (id, name) VALUES (1, 'a')")
+    assert TR.create_catalog_table(spark, sf0001, *place).collect() == first
+    assert spark.table("created_twice").count() == 1
