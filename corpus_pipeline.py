@@ -16,16 +16,21 @@ from rosterflow.llm import ngram_join, packing, quality, toxicity
 from rosterflow.session import new_work_dir
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """What classifiers read, and the whole row in one column that no result can clash with."""
+    return docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are below their language's toxicity threshold."""
-    scored = toxicity.score_toxicity(docs, toxicity.training_labels(spark, data_dir), docs.columns)
-    return scored.where(~F.col("toxic")).select(docs.columns)
+    scored = toxicity.score_toxicity(_with_row(docs), toxicity.training_labels(spark, data_dir), ["row"])
+    return scored.where(~F.col("toxic")).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents with a quality score of at least 0.3."""
-    scored = quality.score_quality(docs, quality.trusted_labels(spark, data_dir), docs.columns)
-    return scored.where(F.col("score") >= 0.3).select(docs.columns)
+    scored = quality.score_quality(_with_row(docs), quality.trusted_labels(spark, data_dir), ["row"])
+    return scored.where(F.col("score") >= 0.3).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.word_tokens import WordTokens, spaceless_words
+from rosterflow.llm.word_tokens import spaceless_words, worker_tokens
 from rosterflow.session import new_work_dir
 
 ROUNDS = 60
@@ -118,7 +118,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, nth, encoder = TaskContext.get().partitionId(), Counter(), WordTokens(tokenizer, spaceless_words, lower=True)
+        part, nth, encoder = TaskContext.get().partitionId(), Counter(), worker_tokens(tokenizer, spaceless_words, lower=True)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

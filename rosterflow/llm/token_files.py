@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.word_tokens import WordTokens, spaced_words
+from rosterflow.llm.word_tokens import spaced_words, worker_tokens
 from rosterflow.session import new_work_dir
 from rosterflow.sources.shared_files import qualified, write_whole
 
@@ -134,7 +134,7 @@ def _write(tokenizer: str, end_id: int, folder: str, file_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = WordTokens(tokenizer, spaced_words)
+        encoder = worker_tokens(tokenizer, spaced_words)
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         docs, texts, size, before = [], [], 0, 0
 

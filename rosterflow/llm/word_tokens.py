@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable
+from types import ModuleType
 
 MAX_WORDS = 500_000
 #: How byte-level vocabularies write a space.
@@ -68,3 +70,11 @@ class WordTokens(dict):
                 ids = array("I", self.library.encode(part, add_special_tokens=False).ids).tobytes()
         self[part] = ids
         return ids
+
+
+def worker_tokens(path: str, parts: Callable[[str], list[str]], lower: bool = False) -> WordTokens:
+    """The tokens known to this Python worker, which runs many tasks one after the other."""
+    kept = sys.modules.setdefault("rosterflow_worker_tokens", ModuleType("rosterflow_worker_tokens")).__dict__
+    if (path, lower) not in kept:
+        kept[path, lower] = WordTokens(path, parts, lower)
+    return kept[path, lower]

@@ -1,13 +1,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
 def test_stages_keep_clean_documents_and_one_of_each_group(spark, tmp_path):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    docs = spark.read.parquet(f"{data}/documents.parquet")
+    docs = spark.read.parquet(f"{data}/documents.parquet").withColumn("score", F.lit("x")).withColumn("toxic", F.lit(None).cast("int"))
     labels = {r.doc_id: r for r in spark.read.parquet(f"{data}/labels.parquet").collect()}
     columns = docs.columns
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
