@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 16
 PSEUDO_COUNT = 5.0
-TARGET_DOCS = 20_000
 LEAST_SCORE = -0.1
 
 
@@ -34,13 +33,16 @@ def _pair(hashes: str):
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Each bucket's log-ratio of target to corpus frequency.
+    """Each bucket's log-ratio of target to corpus frequency, over all trusted documents and all of ``docs``.
 
-    The corpus counts cover every document. The target's are of at most ``TARGET_DOCS`` trusted ones.
+    Texts are dealt out by id to meet their marks, so the number of trusted documents has no bound. Rows
+    without an id are dealt out by text.
     """
     trusted = trusted.select(F.col("doc_id").alias("_trusted")).where("_trusted is not null").distinct()
-    trusted = F.broadcast(trusted.orderBy(F.xxhash64("_trusted"), "_trusted").limit(TARGET_DOCS))
-    rows = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
+    trusted = trusted.withColumn("_place", F.xxhash64(F.col("_trusted").cast("string"))).hint("shuffle_hash")
+    place = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"))
+    rows = docs.select("doc_id", "text").join(
+        trusted, (F.col("doc_id") == F.col("_trusted")) & (place == F.col("_place")), "left")
     grams = _words(rows, F.coalesce("text", F.lit("")), [F.col("_trusted").isNotNull().cast("int").alias("target")])
     counts = (grams.select("target", F.explode(F.concat("_hashes", F.transform("_hashes", _pair("_hashes")))).alias("gram"))
               .groupBy(F.pmod("gram", F.lit(BUCKETS)).cast("int").alias("bucket"))

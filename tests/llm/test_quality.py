@@ -83,3 +83,8 @@ def test_log_ratio_keeps_prose_and_drops_junk(spark):
     kept = {r.doc_id: r.kept for r in got.collect()}
     assert np.mean([kept[i] for i, k in enumerate(kinds) if not k]) > 0.99
     assert np.mean([kept[i] for i, k in enumerate(kinds) if k]) < 0.1
+
+
+def test_target_is_counted_over_all_trusted_documents(spark):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "concat('w', id % 6000) as text")
+    assert not any(quality_rules.log_ratios(docs, docs))  # the target is the corpus
