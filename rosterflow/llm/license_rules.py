@@ -1,7 +1,7 @@
 """Licence scan by ordered signature rules, in DataFrame functions only.
 
-Texts are read as lower-case words with one space between them. Each rule is a pattern over words with a
-keyword that must be present before the pattern is tried, a priority and a confidence. A detection
+Texts are read as lower-case words with one space between them. Each rule is a pattern over words with
+keywords, one of which must be present before the pattern is tried, a priority and a confidence. A detection
 that lies inside one of higher priority is dropped: the name in "Apache License, Version 2.0" says
 nothing that the whole doesn't say better. The four base phrases are counted at every place and
 their labels always stay.
@@ -22,7 +22,7 @@ GATE = rf"(?i)licen[cs]e|cc{WORD_GAP}by|creative{WORD_GAP}commons|public{WORD_GA
 
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Identifier, keyword, title and, if there is a usual one, a sentence of the text or notice.
+#: Identifier, keywords (every wording has one of them), title and, if there is a usual one, a sentence of the text or notice.
 LICENSES = [
     ("0bsd", "bsd", "(zero clause bsd|bsd zero clause) license", "license 0bsd"),
     ("aal", "attribution", "attribution assurance license", ""),
@@ -40,10 +40,10 @@ LICENSES = [
     ("bsd-4-clause", "bsd", "(original|4 clause|four clause) bsd license|bsd 4 clause license", ""),
     ("bsl-1.0", "boost", "boost software license( version)? 1 0", "boost org license 1 0"),
     ("busl-1.1", "business", "business source license( version)? 1 1", ""),
-    ("cc-by-2.0", "by", "(cc by|creative commons attribution) 2 0", "creativecommons org licenses by 2 0"),
-    ("cc-by-2.5", "by", "(cc by|creative commons attribution) 2 5", "creativecommons org licenses by 2 5"),
-    ("cc-by-3.0", "by", "(cc by|creative commons attribution) 3 0", "creativecommons org licenses by 3 0"),
-    ("cc-by-4.0", "by", "(cc by|creative commons attribution) 4 0", "creativecommons org licenses by 4 0"),
+    ("cc-by-2.0", "by attribution", "(cc by|creative commons attribution) 2 0", "creativecommons org licenses by 2 0"),
+    ("cc-by-2.5", "by attribution", "(cc by|creative commons attribution) 2 5", "creativecommons org licenses by 2 5"),
+    ("cc-by-3.0", "by attribution", "(cc by|creative commons attribution) 3 0", "creativecommons org licenses by 3 0"),
+    ("cc-by-4.0", "by attribution", "(cc by|creative commons attribution) 4 0", "creativecommons org licenses by 4 0"),
     ("cc-by-nc-3.0", "nc", "cc by nc 3 0", "creativecommons org licenses by nc 3 0"),
     ("cc-by-nc-4.0", "nc", "cc by nc 4 0", "creativecommons org licenses by nc 4 0"),
     ("cc-by-nc-nd-4.0", "nd", "cc by nc nd 4 0", "creativecommons org licenses by nc nd 4 0"),
@@ -51,7 +51,7 @@ LICENSES = [
     ("cc-by-nd-4.0", "nd", "cc by nd 4 0", "creativecommons org licenses by nd 4 0"),
     ("cc-by-sa-3.0", "sa", "cc by sa 3 0", "creativecommons org licenses by sa 3 0"),
     ("cc-by-sa-4.0", "sa", "cc by sa 4 0", "creativecommons org licenses by sa 4 0"),
-    ("cc0-1.0", "cc0", "cc0( 1 0)?( universal)?", "creative commons public domain dedication"),
+    ("cc0-1.0", "cc0 dedication", "cc0( 1 0)?( universal)?", "creative commons public domain dedication"),
     ("cddl-1.0", "development", "common development and distribution license( version)? 1 0", ""),
     ("cddl-1.1", "development", "common development and distribution license( version)? 1 1", ""),
     ("cecill-2.1", "cecill", "cecill free software license( agreement)?( version)? 2 1", ""),
@@ -75,7 +75,7 @@ LICENSES = [
     ("lgpl-3.0", "lesser", "gnu lesser general public license( version| v)? ?3", ""),
     ("lppl-1.3c", "latex", "latex project public license( version)? 1 3c?", ""),
     ("miros", "miros", "miros licence", ""),
-    ("mit", "mit", "mit x11 license|expat license|mit expat license", "(under|under the terms of) the mit license"),
+    ("mit", "mit expat", "mit x11 license|expat license|mit expat license", "(under|under the terms of) the mit license"),
     ("mpl-1.1", "mozilla", "mozilla public license( version| v)? 1 1", ""),
     ("mpl-2.0", "mozilla", "mozilla public license( version| v)? 2 0", "mozilla public license v 2 0 if a copy of the mpl was not distributed"),
     ("ms-pl", "microsoft", "microsoft public license", ""),
@@ -84,12 +84,12 @@ LICENSES = [
     ("nasa-1.3", "nasa", "nasa open source agreement license 1 3", ""),
     ("ncsa", "illinois", "university of illinois( ncsa)? open source license", ""),
     ("odbl-1.0", "database", "open (data commons open )?database license( v| version)?( 1 0)?", ""),
-    ("ofl-1.1", "font", "sil open font license( version)? 1 1", "scripts sil org ofl license"),
+    ("ofl-1.1", "font ofl", "sil open font license( version)? 1 1", "scripts sil org ofl license"),
     ("openssl", "openssl", "openssl license", ""),
     ("osl-3.0", "open", "open software license( version| v)? 3 0", ""),
     ("php-3.01", "php", "php license( version)? 3 01", ""),
     ("postgresql", "postgresql", "postgresql license", ""),
-    ("psf-2.0", "python", "(python software foundation|psf) license( version)?( 2)?", ""),
+    ("psf-2.0", "python psf", "(python software foundation|psf) license( version)?( 2)?", ""),
     ("public-domain", "domain", "(released into|dedicated to|in) the public domain", ""),
     ("qpl-1.0", "public", "q public license( version)? 1 0", ""),
     ("ruby", "ruby", "ruby license", ""),
@@ -108,13 +108,13 @@ LICENSES = [
 
 def rules() -> list[dict]:
     """All rules: for each licence its declared identifier, its text, its title and a bare grant that names it."""
-    out = [{"label": label, "keyword": phrase.split()[0], "pattern": phrase, "priority": 0, "confidence": 0.6, "base": True}
+    out = [{"label": label, "keywords": phrase.split()[:1], "pattern": phrase, "priority": 0, "confidence": 0.6, "base": True}
            for phrase, label in BASE_PHRASES.items()]
     for name, keyword, title, text in LICENSES:
         spoken = " ".join(name.replace("-", " ").replace(".", " ").split())
         forms = [(3, 1.0, "spdx", f"spdx license identifier {spoken}( only| or later)?"), (2, 0.95, keyword, text),
                  (1, 0.9, keyword, title), (1, 0.8, "license", f"(license|licensed under|license type) (the )?{spoken}")]
-        out += [{"label": name, "keyword": word, "pattern": pattern, "priority": priority, "confidence": sure, "base": False}
+        out += [{"label": name, "keywords": word.split(), "pattern": pattern, "priority": priority, "confidence": sure, "base": False}
                 for priority, sure, word, pattern in forms if pattern]
     return [r | {"pattern": f"(?<![^ ])(?:{r['pattern']})(?![^ ])"} for r in out]
 
@@ -162,14 +162,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     commas) and score (confidence of the surest detection, 0 without one). Null texts are empty;
     repeated rows and null ids are kept.
     """
-    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<label:string,keyword:string,pattern:string,"
+    table = F.from_json(F.lit(json.dumps(rules())), "array<struct<label:string,keywords:array<string>,pattern:string,"
                         "priority:int,confidence:double,base:boolean>>")
     text = F.coalesce("text", F.lit(""))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                        F.when(text.rlike(GATE), F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), WORD_GAP, " ")))
                        .otherwise("").alias("_words"))
-    rows = rows.withColumn("_rules", F.filter(table, lambda r: F.contains(F.col("_words"), r["keyword"])))
+    rows = rows.withColumn("_rules", F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("_words"), k))))
     rows = rows.withColumn("_found", F.flatten(F.transform("_rules", lambda r: F.transform(
         _places(F.col("_words"), r), lambda p: F.struct(
             p["start"].alias("start"), p["end"].alias("end"), r["priority"].alias("priority"), r["label"].alias("label"),

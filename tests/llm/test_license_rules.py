@@ -38,6 +38,8 @@ def test_specific_rules_suppress_general_ones(spark):
         "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa-4.0",
         "SPDX-License-Identifier: CC-BY-4.0": "cc-by,cc-by-4.0",
         "Boost Software License - Version 1.0": "bsl-1.0",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "Expat License": "mit",
         "a driving licence and a fishing license": "",
     }
     df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
@@ -51,3 +53,26 @@ def test_rules():
     assert len(found) > 200
     for r in found:
         re.compile(r["pattern"])
+
+
+def _wordings(pattern):
+    """Every text that a pattern of groups, alternatives and optional parts matches."""
+    if m := re.search(r"\(([^()]*)\)(\??)", pattern):
+        parts = m[1].split("|") + [""] * bool(m[2])
+    elif "|" in pattern:
+        return {x for part in pattern.split("|") for x in _wordings(part)}
+    elif m := re.search(r"\[(\w+)\]", pattern):
+        parts = list(m[1])
+    elif m := re.search(r"(.)\?", pattern):
+        parts = [m[1], ""]
+    else:
+        return {pattern}
+    return {x for part in parts for x in _wordings(pattern[:m.start()] + part + pattern[m.end():])}
+
+
+def test_every_wording_passes_the_keywords():
+    for r in license_rules.rules():
+        pattern = r["pattern"].removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])").replace(".{0,1500}?", "")
+        for text in _wordings(pattern):
+            assert re.search(r["pattern"], text), text
+            assert re.search(license_rules.GATE, text) and any(k in text for k in r["keywords"]), (r["label"], text)
