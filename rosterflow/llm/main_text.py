@@ -5,7 +5,8 @@ trees are aligned by simple tree matching: the largest set of node pairs with th
 whose order and parents agree. Blocks that say the same on all aligned pages belong to the template.
 What varies is content, but menus, adverts and footers vary too, so slots in elements that name
 themselves as such are left out. The host's content root is the container that holds nearly all of
-the varying text of its aligned pages. Every page is then read by its host's wrapper.
+the varying text of its aligned pages. Outside it, only loose text without any letter (counters, times)
+is left out: headlines and leads often stand there. Every page is then read by its host's wrapper.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SKIPPED_TAGS = set("aside button dialog footer form head header menu nav search
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|"
     r"notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+LETTER = re.compile(r"[^\W\d_]")
+LOOSE = re.compile(r"/(?:body|div|section)(?:\.[^/]*)?$")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -186,8 +189,9 @@ def extract(html: str, wrapper: dict | None) -> str:
     if wrapper:
         template, root = {tuple(x) for x in wrapper["template"]}, wrapper["root"]
         found = [x for x in found if x not in template]
-        inside = [x for x in found if x[0] == root or x[0].startswith(root + "/")]
-        found = inside or found  # a page of another make is read whole
+        inside = [x[0] == root or x[0].startswith(root + "/") for x in found]
+        if any(inside):  # a page of another make is read whole
+            found = [x for x, within in zip(found, inside) if within or LETTER.search(x[1]) or not LOOSE.search(x[0])]
     return "\n".join(text for _, text in found)
 
 

@@ -57,3 +57,10 @@ def test_copies_of_a_page_are_not_a_template(spark):
     rows = [(i, "http://a.example/", "<div><p>same article</p><p>everywhere</p></div>") for i in range(30)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text for r in got} == {"same article\neverywhere"}
+
+
+def test_headline_and_lead_beside_the_content_are_kept():
+    pages = [f"<body><main><h1>{ord(c)}</h1><p>Lead {c}</p><div class=entry-content><p>{c * 900}</p></div></main><div>{i}</div></body>"
+             for i, c in enumerate("abcdefg")]
+    wrapper = main_text.induce(pages)
+    assert [main_text.extract(x, wrapper) for x in pages] == [f"{ord(c)}\nLead {c}\n{c * 900}" for c in "abcdefg"]
