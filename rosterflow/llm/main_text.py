@@ -34,6 +34,7 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 CONTAINERS = set("article body div main section table tbody td tr".split())
 CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SKIPPED_TAGS = set("aside button dialog footer form head header menu nav search select".split())
+NEVER_SKIPPED = set("html body main article".split())
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|"
     r"notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
@@ -45,14 +46,41 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 class Block:
     """An element that stands on its own, or (with the tag "") a run of text directly in one."""
 
-    __slots__ = ("tag", "name", "children", "text")
+    __slots__ = ("tag", "name", "children", "text", "wraps")
 
     def __init__(self, tag: str, name: str = "", text: str = ""):
-        self.tag, self.name, self.children, self.text = tag, name, [], text
+        self.tag, self.name, self.children, self.text, self.wraps = tag, name, [], text, False
 
     @property
     def skipped(self) -> bool:
-        return self.tag in SKIPPED_TAGS or bool(self.name and SKIPPED_NAMES.search(self.name))
+        return self.tag in SKIPPED_TAGS or not self.wraps and self.named
+
+    @property
+    def named(self) -> bool:
+        """Whether its name is one of furniture. Those that tell of the layout, as "with-sidebar", look the same."""
+        return bool(self.name and self.tag not in NEVER_SKIPPED and SKIPPED_NAMES.search(self.name))
+
+
+def find_wrappers(root: Block) -> None:
+    """Mark the blocks that are named like furniture, but hold the page's content: its ``main``, else its first
+    ``article``, or on pages with neither most of the text."""
+    seen, named = Counter(), []
+
+    def size(block):
+        if not block.tag and block is not root:
+            return len(block.text)
+        if block.tag in SKIPPED_TAGS:
+            return 0
+        before = seen["main"], seen["article"]
+        seen[block.tag] += 1
+        total = sum(map(size, block.children))
+        if block.named:
+            named.append((block, total, seen["main"] > before[0], seen["article"] > before[1] == 0))
+        return total
+
+    total = size(root)
+    for block, own, has_main, has_first in named:
+        block.wraps = has_main if seen["main"] else has_first if seen["article"] else 2 * own > total
 
 
 def parse(html: str) -> Block:
@@ -109,6 +137,7 @@ def parse(html: str) -> Block:
         if tag != "hr":
             stack.append(block)
     flush()
+    find_wrappers(root)
     return root
 
 

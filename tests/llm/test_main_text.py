@@ -13,6 +13,9 @@ from rosterflow.llm import main_text
     ("<nav>m</nav><div class='ad'>buy</div><article><h1>T</h1><p>x</article><footer>f", "T\nx"),
     ("<form><p>f</p></form><p>x<section id=comments><p>c</p></section><p>y", "x\ny"), ("<!-- open", ""), ("</p></div>x", "x"),
     ("<p>a<select><option>o</select>b", "a\nb"), ("<table><tr><td>1<td>2<tr><td>3</table>", "1\n2\n3"),
+    ("<body class='has-sidebar'><p>x", "x"), ("<div class='with-sidebar'><p>long text</p><div class=sidebar>s</div></div>", "long text"),
+    ("<div class='content with-sidebar'><article><p>x</article><div class=sidebar>more text</div></div>", "x"),
+    ("<article class='comments-open'><p>x</article><div id=comments><article>longer</article></div>", "x"),
     ("&#x41;&#66;&eacute;&copy;", "ABé©"),
 ])
 def test_single_pages(html, text):
