@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Every rule's text has one of these, whatever stands between the words.
-GATE = rf"(?i)licen[cs]e|cc{WORD_GAP}by|creative{WORD_GAP}commons|public{WORD_GAP}domain|cc0"
+GATE = (rf"(?i)licen[cs]e|cc{WORD_GAP}by|creative{WORD_GAP}commons|public{WORD_GAP}domain|cc0|"
+        rf"hereby|gpl|software|redistribution|this{WORD_GAP}notice|copies{WORD_GAP}of{WORD_GAP}vim|you{WORD_GAP}want{WORD_GAP}to|some{WORD_GAP}semblance|"
+        rf"psf|multiauthor|available{WORD_GAP}to{WORD_GAP}third{WORD_GAP}parties")
 
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -105,9 +107,98 @@ LICENSES = [
     ("zpl-2.1", "zope", "zope public license( version)? 2 1", ""),
 ]
 
+#: Anything between two sentences of one text.
+GAP = ".{0,1500}?"
+GRANT = "permission is hereby granted free of charge to any person obtaining a copy"
+TERMS = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+FEE = "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+CC_TERMS = "agree to be bound by the terms and conditions of this creative commons"
+
+#: Identifier, priority, keywords and a characteristic sentence of the licence's own text or its usual notice. Where
+#: one text begins like another, the longer match has the higher priority.
+SENTENCES = [
+    ("0bsd", 3, "fee", f"{FEE} the software is provided as is"),
+    ("afl-3.0", 2, "academic", "licensed under the academic free license version 3 0"),
+    ("agpl-3.0", 2, "affero", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", 2, "affero", "gnu affero general public license as published by the free software foundation( either)? version 3"),
+    ("apache-1.1", 2, "apache", "products derived from this software may not be called apache nor may apache appear in their name"),
+    ("apache-2.0", 2, "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("artistic-1.0", 2, "artistic", "such that the copyright holder maintains some semblance of artistic control"),
+    ("artistic-2.0", 2, "package", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("beerware", 2, "notice", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("bitstream-vera", 2, "typefaces", "no copy of one or more of the font software typefaces may be sold by itself"),
+    ("bsd-2-clause", 1, "redistribution", TERMS),
+    ("bsd-3-clause", 2, "redistribution", f"{TERMS}{GAP} may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", 3, "redistribution", f"{TERMS}{GAP} all advertising materials mentioning features or use of this software{GAP} may be used to endorse or promote products derived from this software"),
+    ("bsl-1.0", 2, "organization", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("busl-1.1", 2, "production", "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("cc-by-3.0", 2, "attribution", "creative commons attribution 3 0 unported"),
+    ("cc-by-4.0", 2, "attribution", f"{CC_TERMS} attribution 4 0 international public license"),
+    ("cc-by-nc-3.0", 2, "attribution", "creative commons attribution non ?commercial 3 0"),
+    ("cc-by-nc-4.0", 2, "attribution", "creative commons attribution non ?commercial 4 0"),
+    ("cc-by-nc-4.0", 2, "attribution", f"{CC_TERMS} attribution noncommercial 4 0 international public license"),
+    ("cc-by-nc-nd-4.0", 2, "attribution", "creative commons attribution non ?commercial no ?deriv(ative)?s 4 0"),
+    ("cc-by-nc-nd-4.0", 2, "attribution", f"{CC_TERMS} attribution noncommercial noderivatives 4 0 international public license"),
+    ("cc-by-nc-sa-4.0", 2, "attribution", "creative commons attribution non ?commercial share ?alike 4 0"),
+    ("cc-by-nc-sa-4.0", 2, "attribution", f"{CC_TERMS} attribution noncommercial sharealike 4 0 international public license"),
+    ("cc-by-nd-4.0", 2, "attribution", "creative commons attribution no ?deriv(ative)?s 4 0"),
+    ("cc-by-nd-4.0", 2, "attribution", f"{CC_TERMS} attribution noderivatives 4 0 international public license"),
+    ("cc-by-sa-3.0", 2, "attribution", "creative commons attribution share ?alike( license)? 3 0"),
+    ("cc-by-sa-4.0", 2, "attribution", "creative commons attribution share ?alike( license)? 4 0"),
+    ("cc-by-sa-4.0", 2, "attribution", f"{CC_TERMS} attribution sharealike 4 0 international public license"),
+    ("cc0-1.0", 2, "dedicated", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc0-1.0", 2, "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("cddl-1.0", 2, "development", "subject to the terms of the common development and distribution license"),
+    ("cecill-2.1", 2, "cecill", "this software is governed by the cecill license under french law"),
+    ("cpl-1.0", 2, "accompanying", "the accompanying program is provided under the terms of this common public license"),
+    ("epl-1.0", 2, "eclipse", "made available under the terms of the eclipse public license v1 0"),
+    ("epl-2.0", 2, "eclipse", "made available under the terms of the eclipse public license( v)? 2 0"),
+    ("eupl-1.2", 2, "eupl", "licensed under the eupl( version| v)? 1 2"),
+    ("gfdl-1.3", 2, "multiauthor", "massive multiauthor collaboration site or mmc site means any world wide web server"),
+    ("gpl-1.0", 2, "mercy", "the license agreements of most software companies try to keep users at the mercy of those companies"),
+    ("gpl-2.0", 2, "general", "this general public license applies to most of the free software foundation s software"),
+    ("gpl-3.0", 2, "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("hpnd", 2, "fee", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("ipl-1.0", 2, "accompanying", "the accompanying program is provided under the terms of this ibm public license"),
+    ("isc", 3, "fee", f"{FEE} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("jpeg-ijg", 2, "jpeg", "this software is based in part on the work of the independent jpeg group"),
+    ("json", 2, "evil", "the software shall be used for good not evil"),
+    ("lgpl-2.0", 2, "library", "this is the first released version of the library gpl"),
+    ("lgpl-2.0", 2, "library", "gnu library general public license as published by the free software foundation( either)? version 2"),
+    ("lgpl-2.1", 2, "lesser", "this is the first released version of the lesser gpl"),
+    ("lgpl-2.1", 2, "lesser", "gnu lesser general public license as published by the free software foundation( either)? version 2 1"),
+    ("lgpl-3.0", 2, "lesser", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("lgpl-3.0", 2, "lesser", "gnu lesser general public license as published by the free software foundation( either)? version 3"),
+    ("lppl-1.3c", 2, "latex", "distributed and or modified under the conditions of the latex project public license"),
+    ("mit", 1, "hereby", f"{GRANT}( of this software)?"),
+    ("mpl-1.1", 2, "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", 2, "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ms-rl", 2, "reciprocal", "reciprocal grants for any file you distribute that contains code from the software"),
+    ("ncsa", 3, "hereby", f"{GRANT}{GAP} to deal with the software without restriction"),
+    ("odbl-1.0", 2, "database", "is made available under the open database license"),
+    ("ofl-1.1", 3, "hereby", f"{GRANT} of the font software"),
+    ("ofl-1.1", 2, "font", "neither the font software nor any of its individual components in original or modified versions may be sold by itself"),
+    ("openssl", 2, "openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("php-3.01", 2, "php", "this product includes php software freely available from"),
+    ("postgresql", 2, "fee", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("psf-2.0", 2, "psf", "psf is making python available to licensee on an as is basis"),
+    ("sleepycat", 2, "redistributions", "redistributions in any form must be accompanied by information on how to obtain complete source code for the db software"),
+    ("sspl-1.0", 2, "service", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("unicode", 3, "hereby", f"{GRANT} of the unicode data files"),
+    ("unlicense", 2, "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", 2, "anyone", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("upl-1.0", 2, "condition", "subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software"),
+    ("vim", 2, "vim", "there are no restrictions on distributing unmodified copies of vim"),
+    ("w3c", 2, "royalty", "for any purpose and without fee or royalty is hereby granted"),
+    ("wtfpl", 2, "want", "you just do what the fuck you want to"),
+    ("x11", 2, "consortium", "except as contained in this notice the name of the x consortium shall not be used in advertising"),
+    ("zlib", 2, "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", 2, "altered", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+]
+
 
 def rules() -> list[dict]:
-    """All rules: for each licence its declared identifier, its text, its title and a bare grant that names it."""
+    """All rules: the sentences, and for each licence its declared identifier, its notice, its title and a bare grant that names it."""
     out = [{"label": label, "keywords": phrase.split()[:1], "pattern": phrase, "priority": 0, "confidence": 0.6, "base": True}
            for phrase, label in BASE_PHRASES.items()]
     for name, keyword, title, text in LICENSES:
@@ -116,6 +207,8 @@ def rules() -> list[dict]:
                  (1, 0.9, keyword, title), (1, 0.8, "license", f"(license|licensed under|license type) (the )?{spoken}")]
         out += [{"label": name, "keywords": word.split(), "pattern": pattern, "priority": priority, "confidence": sure, "base": False}
                 for priority, sure, word, pattern in forms if pattern]
+    out += [{"label": name, "keywords": words.split(), "pattern": pattern, "priority": priority, "confidence": 0.95, "base": False}
+            for name, priority, words, pattern in SENTENCES]
     return [r | {"pattern": f"(?<![^ ])(?:{r['pattern']})(?![^ ])"} for r in out]
 
 

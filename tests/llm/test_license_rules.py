@@ -3,6 +3,8 @@ import re
 
 from rosterflow.llm import license_rules
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+       "provided that the following conditions are met:\n")
 PHRASES = license_rules.BASE_PHRASES
 
 
@@ -40,6 +42,9 @@ def test_specific_rules_suppress_general_ones(spark):
         "Boost Software License - Version 1.0": "bsl-1.0",
         "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
         "Expat License": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        BSD + "1. Redistributions of source code": "bsd-2-clause",
+        BSD + "3. Neither the name nor others may be used to endorse or promote products derived from this software": "bsd-3-clause",
         "a driving licence and a fishing license": "",
     }
     df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
@@ -72,7 +77,7 @@ def _wordings(pattern):
 
 def test_every_wording_passes_the_keywords():
     for r in license_rules.rules():
-        pattern = r["pattern"].removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])").replace(".{0,1500}?", "")
+        pattern = r["pattern"].removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])").replace(license_rules.GAP, "")
         for text in _wordings(pattern):
             assert re.search(r["pattern"], text), text
             assert re.search(license_rules.GATE, text) and any(k in text for k in r["keywords"]), (r["label"], text)
