@@ -6,7 +6,7 @@ neighbours enter the agenda, until none is left. Characters outside the vocabula
 pieces. Where two characters stand together in no piece, nothing can ever be joined across them, so
 texts are cut there and each frequent part is encoded once.
 
-The ``sentencepiece`` library reads the model file and checks whole texts of every Arrow batch.
+The ``sentencepiece`` library reads the model file and checks the ids of every text.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MAX_PARTS = 250_000
-CHECK_EVERY = 500
 PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -115,7 +114,7 @@ class PieceTokens:
         return "".join([x[0] for x in found])[:-1], "".join([x[1] for x in found])[1:]
 
 
-def _digests(model: str, end_id: int, check_every: int):
+def _digests(model: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceTokens(model)
         for batch in batches:
@@ -123,10 +122,9 @@ def _digests(model: str, end_id: int, check_every: int):
             for i in range(batch.num_rows):
                 text = batch.column("text")[i].as_py() or ""
                 ids, decoded = coder.encode_text(text)
-                if i % check_every == 0:
-                    want = coder.library.encode(text, num_threads=1)
-                    if ids != " ".join(map(str, want)) or decoded != coder.library.decode(want):
-                        raise RuntimeError(f"document {batch.column('doc_id')[i]}: ids differ from the library's")
+                want = coder.library.encode(text, num_threads=1)
+                if ids != " ".join(map(str, want)) or decoded != coder.library.decode(want):
+                    raise RuntimeError(f"document {batch.column('doc_id')[i]}: ids differ from the library's")
                 ids = f"{ids} {end_id}" if ids else str(end_id)
                 rows.append((ids.count(" ") + 1, hashlib.sha256(ids.encode()).hexdigest(),
                              hashlib.sha256(decoded.encode()).hexdigest()))
@@ -154,16 +152,15 @@ def encode_pieces(docs: DataFrame, model: str, end_id: int = 2, id_col: str = "d
             .mapInArrow(_encoded(model, end_id), "doc_id long, ids array<int>"))
 
 
-def piece_digests(docs: DataFrame, model: str, end_id: int = 2, check_every: int = CHECK_EVERY,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def piece_digests(docs: DataFrame, model: str, end_id: int = 2, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
     """Per document n_tokens, and SHA-256 digests of its ids and of the text decoded from them.
 
-    The ids are those of ``encode_pieces``, as decimals joined by one space. The first of every
-    ``check_every`` documents of an Arrow batch is compared with the library, and a difference ends
-    the job. Null texts are empty; repeated rows and null ids are kept.
+    The ids are those of ``encode_pieces``, as decimals joined by one space. Every document
+    is compared with the library, and a difference ends the job. Null texts are empty; repeated rows and null ids are kept.
     """
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(_digests(model, end_id, check_every),
+            .mapInArrow(_digests(model, end_id),
                         "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
 
 

@@ -40,7 +40,7 @@ def test_digests_and_ids(spark):
         lists.append((doc, ids))
         want.append((doc, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
                      hashlib.sha256(library.decode(ids).encode()).hexdigest()))
-    assert sorted(map(str, map(tuple, piece_tokens.piece_digests(df, _path(), check_every=1).collect()))) == sorted(map(str, want))
+    assert sorted(map(str, map(tuple, piece_tokens.piece_digests(df, _path()).collect()))) == sorted(map(str, want))
     assert sorted(str((r[0], list(r[1]))) for r in piece_tokens.encode_pieces(df, _path()).collect()) == sorted(map(str, lists))
     assert piece_tokens.piece_digests(df.limit(0), _path()).collect() == []
 
@@ -49,3 +49,11 @@ def test_a_difference_from_the_library_ends_the_job(spark, monkeypatch):
     monkeypatch.setattr(piece_tokens.PieceTokens, "merge", lambda self, text: [5])
     with pytest.raises(Exception, match="differ from the library"):
         piece_tokens.piece_digests(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), _path()).collect()
+
+
+def test_every_document_is_compared_with_the_library(spark, monkeypatch):
+    merge = piece_tokens.PieceTokens.merge
+    monkeypatch.setattr(piece_tokens.PieceTokens, "merge", lambda self, text: [5] if "q" in text else merge(self, text))
+    docs = spark.createDataFrame([(1, "a b"), (2, "q")], "doc_id long, text string").coalesce(1)
+    with pytest.raises(Exception, match="document 2: ids differ"):
+        piece_tokens.piece_digests(docs, _path()).collect()
