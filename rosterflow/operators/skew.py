@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 1000
+LEAST_HOT_ROWS = 100
 
 
 def join_unique(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
@@ -15,7 +16,7 @@ def join_unique(rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame
     There are fewer than a thousand of them, whatever the size of the tables. ``rows`` is read more than
     once: pass a written table.
     """
-    least = max(rows.count() // HOT_SHARE, HOT_SHARE)
+    least = max(rows.count() // HOT_SHARE, LEAST_HOT_ROWS)
     hot = rows.groupBy(*key).count().where(F.col("count") > least).select(*key).collect()
     if not hot:
         return rows.join(lookup, key)

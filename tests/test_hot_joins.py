@@ -4,7 +4,7 @@ from rosterflow.operators import skew
 
 
 def test_hot_keys_are_joined_apart_with_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_SHARE", 10)
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 50)
     rows = [("hot" if i % 3 else f"k{i % 50}", i) for i in range(600)] + [(None, 1), ("unknown", 2)]
     lookup = [("hot", 1), *((f"k{i}", -i) for i in range(50))]
     df = spark.createDataFrame(rows, "key string, row long")
