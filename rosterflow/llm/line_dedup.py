@@ -164,7 +164,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     work = new_work_dir(spark, "line_dedup")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     repeated_lines(docs, min_chars, min_docs, work).write.parquet(f"{work}/dropped")
-    return (docs.join(spark.read.parquet(f"{work}/dropped"), "doc_id", "left").select("doc_id", "text", "lines")
+    dropped = spark.read.parquet(f"{work}/dropped").hint("shuffle_hash")  # no sort of texts, and the same plan at every size
+    return (docs.join(dropped, "doc_id", "left").select("doc_id", "text", "lines")
             .mapInArrow(_without_lines(min_chars), "doc_id long, text string, n_lines long, n_dropped long"))
 
 
