@@ -5,9 +5,9 @@ ids, with suffixes sorted by as many words as a phrase may have. A phrase is an
 intervals by the word before them gives the phrases that are one word longer, with their counts. The words before and after
 a phrase lead to two shorter ones, so each longer phrase also knows the two that it extends, one in either direction.
 
-Phrases grow word by word. After each step the shards' counts are summed, and a Bloom filter of the phrases that are
-frequent enough over all shards is broadcast; only these are extended further. Counts are taken by the phrases' text, so the
-filter's false members cost time and change no result.
+Phrases grow word by word. Before each step the shards' counts are summed by 64-bit hashes, sent as blocks of numbers, and
+a Bloom filter of the phrases that are frequent enough over all shards is broadcast; only these are extended. In the end the
+phrases left are counted by their texts, so the filter's false members and equal hashes cost time and change no result.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from rosterflow.llm.text_hash import BASE, U64, WordHasher, mix
 from rosterflow.operators.skew import join_unique
 from rosterflow.session import new_work_dir
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000      # held by a task at once, in all its languages
+SLICE_PHRASES = 1_000_000  # summed by a task at once
 SLICE_BYTES = 1 << 20
 END = b"\xff"  # between pieces; in no UTF-8 text
 CLEAN = bytes(0xFF if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -80,8 +81,8 @@ def _index(depth: int):
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
                 for part in _slices(text.as_py() or b""):
                     shards[lang].add(part)
-                    if shards[lang].size >= SHARD_WORDS:
-                        yield out(lang)
+                    if sum(x.size for x in shards.values()) >= SHARD_WORDS:
+                        yield out(max(shards, key=lambda x: shards[x].size))
         for lang in list(shards):
             yield out(lang)
     return run
@@ -101,17 +102,17 @@ class PhraseIndex:
         self.first = bwt[self.before]
         self.words = pa.array(["", *vocabulary.split(" ")] if vocabulary else [""], pa.large_string())
         self.word_hash = np.append(U64(0), WordHasher().words(self.words)[0])
-        self.depth = 1
-        self._number(self.first > 0, np.zeros(len(bwt), np.int64))
-        self.text, self.hash = self.words.take(pa.array(self.word)), self.word_hash[self.word]
+        word = self._number(self.first > 0, np.zeros(len(bwt), np.int64))
+        self.columns, self.hash = [word], self.word_hash[word]
 
-    def _number(self, kept: np.ndarray, shorter: np.ndarray) -> None:
+    def _number(self, kept: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Number the runs of rows with the same first word and the same shorter phrase after it; returns the first words."""
         opens = kept.copy()
         opens[1:] &= (self.first[1:] != self.first[:-1]) | (shorter[1:] != shorter[:-1]) | ~kept[:-1]
         self.number = np.where(kept, np.cumsum(opens) - 1, -1)
         self.starts = np.flatnonzero(opens)
-        self.word = self.first[self.starts]
         self.counts = np.bincount(self.number[kept], minlength=len(self.starts))
+        return self.first[self.starts]
 
     def keep(self, frequent: np.ndarray) -> None:
         """Only these phrases are extended from now on."""
@@ -120,53 +121,124 @@ class PhraseIndex:
     def extend(self) -> None:
         """Go on to phrases of one more word whose two shorter ones, without the first or the last word, are kept."""
         left, right = self.number, self.number[self.before]
-        self._number((self.first > 0) & (left >= 0) & (right >= 0), right)
+        word = self._number((self.first > 0) & (left >= 0) & (right >= 0), right)
         right = right[self.starts]
-        self.text = pc.binary_join_element_wise(self.words.take(pa.array(self.word)), self.text.take(pa.array(right)),
-                                                pa.scalar(" ", pa.large_string()))
-        self.hash = extend_hash(self.word_hash[self.word], self.hash[right])
-        self.depth += 1
+        self.columns = [word, *(c[right] for c in self.columns)]
+        self.hash = extend_hash(self.word_hash[word], self.hash[right])
 
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        columns = [self.words.take(pa.array(c[chosen])) for c in self.columns]
+        return pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
-def _phrases(filters: list[SharedFilter]):
-    """(lang, phrase, f) of a shard's phrases, with one word more than the last of ``filters`` knows."""
+
+def summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order, with the sums of their counts."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else order
+    return hashes[starts], np.add.reduceat(counts[order], starts) if len(hashes) else counts
+
+
+class _Sums:
+    """Counts by hash, merged whenever many have come together."""
+
+    def __init__(self):
+        self.parts, self.size = [(np.zeros(0, U64), np.zeros(0, np.int64))], 0
+
+    def add(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((hashes, counts))
+        self.size += len(hashes)
+        if self.size >= 2 * SLICE_PHRASES and len(self.parts) > 2:
+            self.parts = [self.take()]
+            self.size = len(self.parts[0][0]) // 2  # merge again when enough new ones have come
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        return summed(*(np.concatenate(x) for x in zip(*self.parts)))
+
+
+def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PhraseIndex]]:
+    for batch in batches:
+        for lang, vocabulary, bwt in zip(*(batch.column(c) for c in ("lang", "vocabulary", "bwt"))):
+            yield lang.as_py(), PhraseIndex(vocabulary.as_py(), bwt.as_py())
+
+
+def _hash_counts(filters: list[SharedFilter], slice_bits: int, enough: int):
+    """Blocks (slice, hashes, counts) of phrases with one word more than the last of ``filters`` knows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            hashes, counts = sums.take()
+            cuts = np.searchsorted(hashes, np.arange(1 << slice_bits, dtype=U64) << U64(64 - slice_bits)) if slice_bits else [0]
+            cuts = [*cuts, len(hashes)]
+            counts = np.minimum(counts, enough).astype(np.int32)
+            rows = [(i, hashes[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+                (pa.int32(), pa.binary(), pa.binary()))], ["slice", "hashes", "counts"])
+
+        sums = _Sums()
+        for _, index in _indexes(batches):
+            for frequent in filters:
+                index.keep(frequent.has(index.hash))
+                index.extend()
+            sums.add(index.hash, index.counts)
+            if sums.size >= SLICE_PHRASES:
+                yield out()
+                sums = _Sums()
+        yield out()
+    return run
+
+
+def _frequent_hashes(enough: int):
+    """The hashes counted often enough in all blocks of their slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out() -> pa.RecordBatch:
+            hashes, counts = sums.take()
+            return pa.RecordBatch.from_arrays([pa.array(hashes[counts >= enough].view(np.int64))], ["hash"])
+
+        number, sums = None, _Sums()
         for batch in batches:
-            for lang, vocabulary, bwt in zip(*(batch.column(c) for c in ("lang", "vocabulary", "bwt"))):
-                index = PhraseIndex(vocabulary.as_py(), bwt.as_py())
-                for frequent in filters:
-                    index.keep(frequent.has(index.hash))
-                    index.extend()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang.as_py()] * len(index.counts), pa.string()), index.text.cast(pa.string()), pa.array(index.counts, pa.int64())],
-                    ["lang", "phrase", "f"])
+            for i, hashes, counts in zip(*(batch.column(c) for c in ("slice", "hashes", "counts"))):
+                if i.as_py() != number:
+                    yield out()
+                    number, sums = i.as_py(), _Sums()
+                sums.add(np.frombuffer(hashes.as_py(), U64), np.frombuffer(counts.as_py(), np.int32).astype(np.int64))
+        yield out()
     return run
 
 
-def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes that the indexes have for phrases of one length."""
-    for batch in batches:
-        if batch.num_rows:
-            words = WordHasher().words(batch.column("phrase"))[0].reshape(batch.num_rows, -1)
-            found = words[:, -1]
-            for i in range(words.shape[1] - 2, -1, -1):
-                found = extend_hash(words[:, i], found)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+def _phrases(filters: list[SharedFilter]):
+    """(lang, size, phrase, f) of each shard's phrases that the filters know."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, index in _indexes(batches):
+            for frequent in filters:
+                if frequent is not filters[0]:
+                    index.extend()
+                known = frequent.has(index.hash)
+                index.keep(known)
+                chosen = np.flatnonzero(known)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(chosen), pa.string()), pa.array(np.full(len(chosen), len(index.columns), np.int32)),
+                     index.texts(chosen), pa.array(index.counts[chosen], pa.int64())], ["lang", "size", "phrase", "f"])
+    return run
 
 
 def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, work: str) -> tuple[DataFrame, DataFrame]:
     """((lang, n_words) of all texts, (lang, size, phrase, f) of phrases found at least ``min_count`` times)."""
     spark = docs.sparkSession
     docs.mapInArrow(_index(max_words), INDEX_SCHEMA).write.parquet(f"{work}/index")
-    index, filters = spark.read.parquet(f"{work}/index"), []
+    index = spark.read.parquet(f"{work}/index")
+    totals, shards = index.groupBy("lang").agg(F.sum("n_words").alias("n")), index.select("lang", "vocabulary", "bwt")
+    slice_bits = ((index.agg(F.sum("n_words")).first()[0] or 0) // SLICE_PHRASES).bit_length()
+    filters: list[SharedFilter] = []
     for size in range(1, max_words + 1):
-        (index.select("lang", "vocabulary", "bwt").mapInArrow(_phrases(filters), "lang string, phrase string, f long")
-         .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-         .write.parquet(f"{work}/phrases/size={size}"))
-        found = spark.read.parquet(f"{work}/phrases/size={size}").select("phrase")
-        filters.append(filter_of(found.mapInArrow(_phrase_hashes, "hash long"), found.count()))
-    return (index.groupBy("lang").agg(F.sum("n_words").alias("n")),
-            spark.read.parquet(f"{work}/phrases").select("lang", "size", "phrase", "f"))
+        (shards.mapInArrow(_hash_counts(filters, slice_bits, min_count), "slice int, hashes binary, counts binary")
+         .repartition("slice").sortWithinPartitions("slice").mapInArrow(_frequent_hashes(min_count), "hash long")
+         .write.parquet(f"{work}/frequent/{size}"))
+        hashes = spark.read.parquet(f"{work}/frequent/{size}")
+        filters.append(filter_of(hashes, hashes.count()))
+    (shards.mapInArrow(_phrases(filters), "lang string, size int, phrase string, f long")
+     .groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+     .write.parquet(f"{work}/phrases"))
+    return totals, spark.read.parquet(f"{work}/phrases")
 
 
 def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, most: int = 2000, absorbed_percent: int = 50,

@@ -53,6 +53,7 @@ def _got(spark, rows, **rules):
 def test_matches_plain_counting(spark, monkeypatch, max_words, most, shard):
     monkeypatch.setattr(C, "SHARD_WORDS", shard)
     monkeypatch.setattr(C, "SLICE_BYTES", shard)
+    monkeypatch.setattr(C, "SLICE_PHRASES", shard)
     rows = _rows(shard + max_words)
     want = _brute(rows, max_words, most=most)
     assert len(want) > 10
