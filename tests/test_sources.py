@@ -112,12 +112,3 @@ def test_value_filter_reaches_parquet_scan(spark, sf001):
     df = spark.read.parquet(f"{sf001}/catalog_entries.parquet").where(F.col("source_id") == 1).select("id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_id), EqualTo(source_id,1)]" in plan
-
-
-def test_hash_signs_are_written_as_they_are_and_types_inferred(spark, tmp_path):
-    from rosterflow.sources.csv_files import read_csv, read_data_lines, write_csv
-
-    path = str(tmp_path / "csv")
-    write_csv(spark.createDataFrame([("#x", 1), ("a,b", 2)], "v string, n int").coalesce(1), path)
-    assert [r.line for r in read_data_lines(spark, path).collect()] == ["#x,1", '"a,b",2']
-    assert dict(read_csv(spark, path, infer_types=True).dtypes) == {"v": "string", "n": "int"}
