@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.ngram_join import _pairs, deal_blocks
+from rosterflow.llm.key_runs import distinct_pairs as _pairs
+from rosterflow.llm.ngram_join import deal_blocks
 from rosterflow.llm.text_hash import BASE, U64, mix
 from rosterflow.operators.components import star_components
 from rosterflow.session import new_work_dir
