@@ -6,8 +6,10 @@ substrings, each with a table of its own. A row enters a table once for each way
 of the substring, so two rows meet if theirs differ in one bit at most. Substrings grow with the number of
 vectors, and there are as many tables (with more rotations) as the wanted recall needs.
 
-Rows that meet and whose whole codes are close become candidate groups. All pairs of a group are then
-compared by cosine with the original vectors in double precision, in blocks of bounded size.
+Rows that meet and whose whole codes are close are candidates. Each candidate pair is compared by cosine with
+the original vectors in double precision, and only true links make groups. Where many rows meet, a few leaders
+take in the rows near them; rows around one leader that true links leave apart are then compared with each
+other. At last all pairs within a true group are compared, in blocks of bounded size, to count each row's links.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.key_runs import distinct_pairs as _pairs
+from rosterflow.llm.key_runs import PLAIN_ROWS, distinct_pairs, pairs_of_small_keys, runs, whole_keys
 from rosterflow.llm.ngram_join import deal_blocks
 from rosterflow.llm.text_hash import BASE, U64, mix
 from rosterflow.operators.components import star_components
@@ -31,7 +34,6 @@ BITS = 64
 RECALL = 0.95
 BLOCK_ROWS = 2_000
 LEADER_BITS = 6
-PLAIN_ROWS = 16
 
 
 def learn_rotations(sample: np.ndarray, many: int, rounds: int = 30) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -74,36 +76,51 @@ def unit_rows(column: pa.Array, size: int | None) -> np.ndarray:
     return out
 
 
-def _nodes(size: int | None):
-    """(vec_id, node): exact copies share a node, and vectors that can't be compared have none."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = unit_rows(batch.column("embedding"), size)
-            ids = batch.column("vec_id")
-            ok = ~np.isnan(x[:, :1]).any(1) & np.array(ids.is_valid()) if size else np.zeros(len(x), bool)
-            weights = mix(np.arange(1, x.shape[1] + 1, dtype=U64) * U64(BASE))
-            node = mix((mix((x + 0.0).view(U64)) * weights).sum(1, dtype=U64)).view(np.int64)
-            units = pa.array([r.tobytes() if k else None for r, k in zip(x, ok)], pa.binary())
-            yield pa.RecordBatch.from_arrays([ids, pa.array(node, mask=~ok), units], ["vec_id", "node", "unit"])
-    return run
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(vec_id, node, unit): exact copies share a node, and vectors that can't be compared have none."""
+    for batch in batches:
+        ids, vectors = batch.column("vec_id"), batch.column("embedding")
+        sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+        node, units = np.zeros(len(ids), np.int64), np.full(len(ids), None)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            rows = np.flatnonzero(sizes == size)
+            x = unit_rows(vectors.take(pa.array(rows)), size)
+            weights = mix(np.arange(1, size + 1, dtype=U64) * U64(BASE))
+            node[rows] = mix((mix((x + 0.0).view(U64)) * weights).sum(1, dtype=U64) + U64(size)).view(np.int64)
+            for i, unit in zip(rows, x):
+                if not np.isnan(unit[0]) and ids[int(i)].is_valid:
+                    units[i] = unit.tobytes()
+        yield pa.RecordBatch.from_arrays([ids, pa.array(node, mask=np.equal(units, None)), pa.array(units, pa.binary())],
+                                         ["vec_id", "node", "unit"])
+
+
+def by_length(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table | pa.RecordBatch, np.ndarray]]:
+    """The rows of each vector length, with their unit vectors as a matrix."""
+    sizes = pc.binary_length(table.column("unit")).to_numpy()
+    for size in np.unique(sizes):
+        some = table.filter(pa.array(sizes == size))
+        yield some, np.frombuffer(b"".join(some.column("unit").to_pylist())).reshape(some.num_rows, -1)
 
 
-def _keys(rotations, tables):
+def _keys(plans: dict[int, tuple[list, list]]):
+    """Rows (key, node, code) of the tables. ``plans`` has rotations and tables for each vector length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            node = batch.column("node").to_numpy()
-            x = np.stack([np.frombuffer(u.as_buffer()) for u in batch.column("unit")])
-            signs = [x @ p > shift for p, shift in rotations]
-            codes = [np.pad(s, ((0, 0), (0, BITS - s.shape[1]))) for s in signs]
-            codes = [np.packbits(s, axis=1, bitorder="little").view(U64)[:, 0] for s in codes]
-            for t, (turn, start, width) in enumerate(tables):
-                part = (codes[turn] >> U64(start)) & U64((1 << width) - 1)
-                for bit in range(width):
-                    key = mix((part & ~(U64(1) << U64(bit))) * U64(BASE) + U64(t * BITS + bit + 1))
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node),
-                                                      pa.array(codes[turn].view(np.int64))], ["key", "node", "code"])
+            for some, x in by_length(batch):
+                if x.shape[1] not in plans:
+                    continue
+                node = some.column("node").to_numpy()
+                rotations, tables = plans[x.shape[1]]
+                signs = [x @ p > shift for p, shift in rotations]
+                codes = [np.pad(s, ((0, 0), (0, BITS - s.shape[1]))) for s in signs]
+                codes = [np.packbits(s, axis=1, bitorder="little").view(U64)[:, 0] for s in codes]
+                for t, (turn, start, width) in enumerate(tables):
+                    part = (codes[turn] >> U64(start)) & U64((1 << width) - 1)
+                    for bit in range(width):
+                        place = mix(np.array([x.shape[1] << 32 | t * BITS + bit + 1], U64))
+                        key = mix((part & ~(U64(1) << U64(bit))) * U64(BASE) + place)
+                        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node),
+                                                          pa.array(codes[turn].view(np.int64))], ["key", "node", "code"])
     return run
 
 
@@ -121,111 +138,135 @@ def close_codes(codes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(most: int):
-    """Links between rows of one key with close codes, from rows sorted by key."""
-    def links(key, node, code):
-        a, b = [node[:0]], [node[:0]]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        sizes = np.diff(np.append(starts, len(key)))
-        small = np.repeat(sizes <= PLAIN_ROWS, sizes)
-        for step in range(1, PLAIN_ROWS):
-            i = np.flatnonzero((key[step:] == key[:-step]) & small[step:])
-            if not len(i):
-                break
-            i = i[np.bitwise_count(code[i] ^ code[i + step]) <= most]
-            a.append(node[i]), b.append(node[i + step])
-        for start, size in zip(starts[sizes > PLAIN_ROWS], sizes[sizes > PLAIN_ROWS]):
-            i, j = close_codes(code[start:start + size], most)
-            a.append(node[start + i]), b.append(node[start + j])
-        return _pairs(np.concatenate(a), np.concatenate(b))
+    """Pairs of rows under one key with close codes. Of a key with many rows, links from leaders, each with
+    a number for the rows around that leader."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_keys(batches, "key"):
+            key, node = table.column("key").to_numpy(), table.column("node").to_numpy()
+            code = table.column("code").to_numpy().view(U64)
+            starts, sizes = runs(key)
+            a, b = [node[:0]], [node[:0]]
+            for i, j in pairs_of_small_keys(key, sizes):
+                near = np.bitwise_count(code[i] ^ code[j]) <= most
+                a.append(node[i[near]]), b.append(node[j[near]])
+            a, b = distinct_pairs(np.concatenate(a), np.concatenate(b))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "around"])
+            for start, size in zip(starts[sizes > PLAIN_ROWS], sizes[sizes > PLAIN_ROWS]):
+                i, j = close_codes(code[start:start + size], most)
+                a, b = node[start + i], node[start + j]
+                around = mix(a.view(U64) + mix(key[start:start + 1].view(U64))).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(around)], ["a", "b", "around"])
+    return run
+
 
+def _true_links(least_cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple] = []
         for batch in batches:
-            if batch.num_rows:
-                new = [batch.column(i).to_numpy() for i in range(3)]
-                if kept and kept[-1][0][-1] != new[0][0]:
-                    a, b = links(*_finish(kept))
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-                    kept = []
-                cut = int(np.searchsorted(new[0], new[0][-1]))  # the last key may go on in the next batch
-                kept.append(tuple(x[:cut] for x in new)) if cut else None
-                if cut:
-                    a, b = links(*_finish(kept))
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-                    kept = []
-                kept.append(tuple(x[cut:] for x in new))
-        if kept:
-            a, b = links(*_finish(kept))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            for some, x in by_length(batch):
+                y = np.frombuffer(b"".join(some.column("other").to_pylist())).reshape(x.shape)
+                yield some.select(["a", "b"]).filter(pa.array(np.einsum("ij,ij->i", x, y) >= least_cosine))
+    return run
 
-    def _finish(parts):
-        key, node, code = (np.concatenate(x) for x in zip(*parts))
-        return key, node, code.view(U64)
+
+def _linked_rows(least_cosine: float, batches: Iterator[pa.RecordBatch]):
+    """(rows, i, j): linked rows i < j of one block or pair of blocks, from rows sorted by key. Of a pair of
+    blocks, only links between the two."""
+    for table in whole_keys(batches, "key"):
+        for some, x in by_length(table):
+            key = some.column("key").to_numpy()
+            cross, own = (some.column(c).to_numpy() for c in ("cross", "own"))
+            starts, sizes = runs(key)
+            for i, j in pairs_of_small_keys(key, sizes):
+                hit = (np.einsum("ij,ij->i", x[i], x[j]) >= least_cosine) & (~cross[i] | (own[i] != own[j]))
+                yield some, i[hit], j[hit]
+            for start, size in zip(starts[sizes > PLAIN_ROWS], sizes[sizes > PLAIN_ROWS]):
+                for first in range(start, start + size, 500):
+                    some_rows, rest = slice(first, min(first + 500, start + size)), slice(first, start + size)
+                    hit = np.triu(x[some_rows] @ x[rest].T >= least_cosine, 1)
+                    if cross[start]:
+                        hit &= own[some_rows, None] != own[None, rest]
+                    i, j = np.nonzero(hit)
+                    yield some, first + i, first + j
+
+
+def _bridges(least_cosine: float):
+    """One link for each two groups (``label``) that have any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, i, j in _linked_rows(least_cosine, batches):
+            label = some.column("label").to_numpy()
+            a, b = distinct_pairs(label[i], label[j])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
 
 
-def _compare(least_cosine: float):
-    """Links of the rows of one pair of blocks: for each node its links, counted with copies, and the
-    smallest node they reach."""
-    def run(table: pa.Table) -> pa.Table:
-        node, n = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        own = table.column("own").to_numpy()
-        x = np.stack([np.frombuffer(u.as_buffer()) for u in table.column("unit")])
-        linked = x @ x.T >= least_cosine
-        np.fill_diagonal(linked, False)
-        if table.column("left")[0].as_py() != table.column("right")[0].as_py():
-            linked &= own[:, None] != own[None]
-        root, changed = node.copy(), True
-        while changed:
-            least = np.array([root[r].min() if r.any() else root[i] for i, r in enumerate(linked)])
-            least = np.minimum(least, root)
-            changed = (least < root).any()
-            root = least
-        return pa.table({"node": node, "links": linked @ n, "root": root})
+def _link_counts(least_cosine: float):
+    """For each node its links to others, counted with their copies."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, i, j in _linked_rows(least_cosine, batches):
+            copies, node = some.column("copies").to_numpy(), some.column("node").to_numpy()
+            links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
+            got = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(node[got]), pa.array(links[got].astype(np.int64))], ["node", "links"])
     return run
 
 
+def _in_blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of every group ``root`` with their vectors, dealt out as pairs of blocks and sorted by pair."""
+    dealt = deal_blocks(members.withColumn("one", F.lit(1)), "one", BLOCK_ROWS, "node", with_own=True)
+    return (dealt.join(nodes, "node")
+            .withColumn("key", F.xxhash64("root", "left", "right")).withColumn("cross", F.expr("left <> right"))
+            .drop("root", "left", "right", "one", "blocks").repartition("key").sortWithinPartitions("key"))
+
+
+def _plan(nodes: DataFrame, size: int, rows: int, least_cosine: float) -> tuple[list, list]:
+    """Rotations and tables for the vectors of one length, learned from at most ``SAMPLE_ROWS`` of them."""
+    own = nodes.where(F.octet_length("unit") == 8 * size)
+    sample = [np.frombuffer(r["unit"]) for r in own.orderBy(F.xxhash64("node"), "node").select("unit").limit(SAMPLE_ROWS).collect()]
+    tables = plan_tables(rows, least_cosine, min(BITS, size, len(sample)))
+    return learn_rotations(np.stack(sample), tables[-1][0] + 1), tables
+
+
 def link_embeddings(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     """Link the rows of ``vectors`` (vec_id, embedding) with a cosine of at least ``least_cosine``.
 
     Returns per row vec_id, n_links (other rows linked directly), component_id (the smallest vec_id that
     links reach, itself included) and kept (vec_id is component_id). Exact copies and repeated rows are linked.
-    Null and zero vectors, those with null or non-finite components, those of another length than most and
-    rows without an id are linked with nothing. No pair below the threshold is linked; a pair above it may be
+    Null and zero vectors, those with null or non-finite components and rows without an id are linked with
+    nothing. Vectors are compared with those of the same length; each length has rotations of its own. No pair below the threshold is linked; a pair above it may be
     missed with a probability of about ``1 - RECALL`` at the threshold, and less the closer it is.
     """
     spark = vectors.sparkSession
     work = new_work_dir(spark, "embedding_links")
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    sizes = vectors.where("embedding is not null").groupBy(F.size("embedding").alias("size")).count()
-    top = sizes.where("size > 0").orderBy(F.desc("count"), "size").first()
-    (vectors.mapInArrow(_nodes(top["size"] if top else None), "vec_id long, node long, unit binary")
-     .write.parquet(f"{work}/units"))
+    vectors.mapInArrow(_nodes, "vec_id long, node long, unit binary").write.parquet(f"{work}/units")
     rows = spark.read.parquet(f"{work}/units")
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")))
     nodes.write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
-    sample = [np.frombuffer(r["unit"]) for r in nodes.orderBy(F.xxhash64("node"), "node").select("unit").limit(SAMPLE_ROWS).collect()]
-    if len(sample) < 2:
-        links = spark.createDataFrame([], "node long, links long, root long")
-    else:
-        bits = min(BITS, len(sample[0]), len(sample))
-        tables = plan_tables(nodes.count(), least_cosine, bits)
-        rotations = learn_rotations(np.stack(sample), tables[-1][0] + 1)
-        differ = math.acos(least_cosine) / math.pi
-        most = math.ceil(bits * differ + 3 * math.sqrt(bits * differ * (1 - differ)))
-        pairs = (nodes.select("node", "unit").mapInArrow(_keys(rotations, tables), "key long, node long, code long")
-                 .repartition("key").sortWithinPartitions("key")
-                 .mapInArrow(_candidates(most), "a long, b long").distinct())
-        groups = star_components(pairs).toDF("node", "root")
-        dealt = deal_blocks(groups.withColumn("one", F.lit(1)), "one", BLOCK_ROWS, "node", with_own=True)
-        (dealt.join(nodes, "node").groupBy("root", "left", "right")
-         .applyInArrow(_compare(least_cosine), "node long, links long, root long").write.parquet(f"{work}/links"))
-        links = spark.read.parquet(f"{work}/links")
-    roots = star_components(links.select("node", "root")).toDF("node", "root")
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    own = (nodes.select("node", "copies").join(counts, "node", "left").join(roots, "node", "left")
+    lengths = nodes.groupBy((F.octet_length("unit") / 8).cast("int").alias("size")).count().where("count > 1").collect()
+    plans = {r["size"]: _plan(nodes, r["size"], r["count"], least_cosine) for r in lengths}
+    differ = math.acos(least_cosine) / math.pi
+    most = math.ceil(BITS * differ + 3 * math.sqrt(BITS * differ * (1 - differ)))
+    (nodes.select("node", "unit").mapInArrow(_keys(plans), "key long, node long, code long")
+     .repartition("key").sortWithinPartitions("key")
+     .mapInArrow(_candidates(most), "a long, b long, around long").write.parquet(f"{work}/met"))
+    met = spark.read.parquet(f"{work}/met")
+    (met.select("a", "b").where("a <> b").distinct()
+     .join(nodes.select(F.col("node").alias("a"), "unit"), "a")
+     .join(nodes.select(F.col("node").alias("b"), F.col("unit").alias("other")), "b")
+     .mapInArrow(_true_links(least_cosine), "a long, b long").write.parquet(f"{work}/links"))
+    links = spark.read.parquet(f"{work}/links")
+    labels = star_components(links).toDF("node", "label")
+    around = (met.where("around is not null").select(F.col("around").alias("root"), F.col("b").alias("node"))
+              .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    apart = around.groupBy("root").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    (_in_blocks(around.join(apart.select("root"), "root", "left_semi"), nodes.select("node", "unit"))
+     .mapInArrow(_bridges(least_cosine), "a long, b long").distinct().write.parquet(f"{work}/bridges"))
+    groups = star_components(links.union(spark.read.parquet(f"{work}/bridges"))).toDF("node", "root")
+    counts = (_in_blocks(groups, nodes).mapInArrow(_link_counts(least_cosine), "node long, links long")
+              .groupBy("node").agg(F.sum("links").alias("links")))
+    own = (nodes.select("node", "copies").join(counts, "node", "left").join(groups, "node", "left")
            .select("node", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")))
     found = rows.select("vec_id", "node").join(own, "node", "left")
     least = found.where("root is not null").groupBy("root").agg(F.min("vec_id").alias("least"))

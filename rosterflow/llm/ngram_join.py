@@ -43,6 +43,7 @@ from rosterflow.session import new_work_dir
 CUTS = 4             # ways to cut the domain, for sets with many empty choices
 SKETCH_BITS = 4096   # of the largest sketches
 NEAR_SHARE = 16      # a set stands for those that differ from it by a sixteenth of its shingles
+BATCH_SIGNATURES = 500_000  # about so many are held at a time
 KEY_ROWS = 20_000    # sets under one signature that are compared in one piece
 BLOCK_SHINGLES = 1_000_000
 
@@ -150,35 +151,42 @@ def _leaders(sets: list[np.ndarray], units: np.ndarray, sign: np.ndarray, owner:
     return leader
 
 
+def _represented(docs: np.ndarray, sets: list[np.ndarray], signs: list[np.ndarray], steps: np.ndarray) -> pa.RecordBatch:
+    """Rows (signature, document) of some documents with different sets. One document stands for all that
+    have almost the same set; a link to each of these is a signature of its own that only the two have."""
+    sign = np.concatenate(signs)
+    order = np.argsort(sign, kind="stable")
+    sign, owner = sign[order], np.repeat(np.arange(len(sets)), [len(x) for x in signs])[order]
+    units = np.array([size_unit(len(x), steps) for x in sets], np.int64)
+    leader = _leaders(sets, units, sign, owner)
+    led = np.flatnonzero(leader != np.arange(len(sets)))
+    if len(led):
+        owner = leader[owner]
+        _, once = np.unique(mix(sign) + owner.astype(U64) * U64(BASE), return_index=True)
+        ids = docs.view(U64)
+        link = mix(ids[led] * U64(3) + mix(ids[leader[led]])) & ~U64(1) | (units[led] & 1).astype(U64)
+        sign = np.concatenate([sign[once], link, link])
+        owner = np.concatenate([owner[once], led, leader[led]])
+    return pa.RecordBatch.from_arrays([pa.array(sign.view(np.int64)), pa.array(docs[owner])], ["sign", "doc_id"])
+
+
 def _signature_rows(n: int, percent: int):
-    """Rows (signature, document). In each batch one document stands for all that have the same set or
-    almost the same; a link to each of the latter is sent as a signature of its own that only the two have."""
     def run(batches):
         hasher, steps = WordHasher(), size_steps(percent, 1 << 40)
         for batch in batches:
-            seen, sets, signs, rows = set(), [], [np.zeros(0, U64)], []
+            ids = batch.column("doc_id").to_numpy()
+            seen, rows, sets, signs, many = set(), [], [], [], 0
             for i, found, key in _sets(batch, hasher, n):
-                if len(found) and key not in seen:
-                    seen.add(key)
-                    rows.append(i)
-                    sets.append(found)
-                    signs.append(signatures(found, steps, percent))
-            sign = np.concatenate(signs)
-            order = np.argsort(sign, kind="stable")
-            sign, owner = sign[order], np.repeat(np.arange(len(sets)), [len(x) for x in signs[1:]])[order]
-            units = np.array([size_unit(len(x), steps) for x in sets], np.int64)
-            leader = _leaders(sets, units, sign, owner)
-            led = np.flatnonzero(leader != np.arange(len(sets)))
-            if len(led):
-                owner = leader[owner]
-                _, once = np.unique(mix(sign) + owner.astype(U64) * U64(BASE), return_index=True)
-                docs = batch.column("doc_id").take(pa.array(rows)).to_numpy().view(U64)
-                link = mix(docs[led] * U64(3) + mix(docs[leader[led]])) & ~U64(1) | (units[led] & 1).astype(U64)
-                sign = np.concatenate([sign[once], link, link])
-                owner = np.concatenate([owner[once], led, leader[led]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sign.view(np.int64)), batch.column("doc_id").take(pa.array(np.array(rows, np.int64)[owner]))],
-                ["sign", "doc_id"])
+                if not len(found) or key in seen:
+                    continue
+                seen.add(key)
+                rows.append(i), sets.append(found), signs.append(signatures(found, steps, percent))
+                many += len(signs[-1])
+                if many > BATCH_SIGNATURES:
+                    yield _represented(ids[rows], sets, signs, steps)
+                    rows, sets, signs, many = [], [], [], 0
+            if rows:
+                yield _represented(ids[rows], sets, signs, steps)
     return run
 
 

@@ -14,9 +14,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,12 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MAX_PARTS = 250_000
+COMPARED_TEXTS = 100  # are given to the library at a time
 PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 class PieceTokens:
-    """Ids and texts of parts, kept in a dictionary of bounded size."""
+    """Ids and texts of parts. Those met lately are kept in two dictionaries of bounded size."""
 
     def __init__(self, path: str, max_parts: int = MAX_PARTS):
         from sentencepiece import SentencePieceProcessor
@@ -50,6 +53,7 @@ class PieceTokens:
         if any(x[1] == SPACE != x[0] or "\n" in x for x in self.joined) or len(self.bytes) != 256:
             raise ValueError("only vocabularies with byte pieces and without pieces across words are supported")
         self.known: dict[str, tuple[str, str]] = {"": ("", "")}
+        self.older: dict[str, tuple[str, str]] = {}
 
     def merge(self, text: str) -> list[int]:
         """The ids of one part, by the agenda."""
@@ -86,11 +90,14 @@ class PieceTokens:
 
     def _learn(self, part: str) -> tuple[str, str]:
         """The part's ids as decimals, each with a space after it, and the text they stand for."""
+        if (found := self.older.get(part)) is not None:
+            self.known[part] = found
+            return found
         cuts = [0, *(i + 1 for i, (a, b) in enumerate(pairwise(part)) if a + b not in self.joined), len(part)]
         ids, text = "", ""
         for a, b in pairwise(cuts):
             piece = part[a:b]
-            found = self.known.get(piece)
+            found = self.known.get(piece) or self.older.get(piece)
             if found is None:
                 own = self.merge(piece)
                 found = self.known[piece] = "".join(f"{i} " for i in own), self.decode(own)
@@ -103,7 +110,7 @@ class PieceTokens:
         if not text:
             return "", ""
         if len(self.known) > self.max_parts:
-            self.known = {"": ("", "")}
+            self.older, self.known = self.known, {"": ("", "")}  # parts not met again until the next time are forgotten
         marked = SPACE + text.replace(" ", SPACE)
         if SPACE * 2 in marked or "\0" in text:
             parts = PARTS.findall(marked)
@@ -114,20 +121,31 @@ class PieceTokens:
         return "".join([x[0] for x in found])[:-1], "".join([x[1] for x in found])[1:]
 
 
+def worker_pieces(model: str) -> PieceTokens:
+    """The parts known to this Python worker, which runs many tasks one after the other."""
+    kept = sys.modules.setdefault("rosterflow_worker_pieces", ModuleType("rosterflow_worker_pieces")).__dict__
+    if model not in kept:
+        kept[model] = PieceTokens(model)
+    return kept[model]
+
+
 def _digests(model: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceTokens(model)
+        coder = worker_pieces(model)
         for batch in batches:
             rows = []
-            for i in range(batch.num_rows):
-                text = batch.column("text")[i].as_py() or ""
-                ids, decoded = coder.encode_text(text)
-                want = coder.library.encode(text, num_threads=1)
-                if ids != " ".join(map(str, want)) or decoded != coder.library.decode(want):
-                    raise RuntimeError(f"document {batch.column('doc_id')[i]}: ids differ from the library's")
-                ids = f"{ids} {end_id}" if ids else str(end_id)
-                rows.append((ids.count(" ") + 1, hashlib.sha256(ids.encode()).hexdigest(),
-                             hashlib.sha256(decoded.encode()).hexdigest()))
+            for start in range(0, batch.num_rows, COMPARED_TEXTS):
+                some = batch.slice(start, COMPARED_TEXTS)
+                texts = [text or "" for text in some.column("text").to_pylist()]
+                want = coder.library.encode(texts, num_threads=1)
+                want_texts = coder.library.decode(want, num_threads=1)
+                for doc, text, want_ids, want_text in zip(some.column("doc_id"), texts, want, want_texts):
+                    ids, decoded = coder.encode_text(text)
+                    if ids != " ".join(map(str, want_ids)) or decoded != want_text:
+                        raise RuntimeError(f"document {doc}: ids differ from the library's")
+                    ids = f"{ids} {end_id}" if ids else str(end_id)
+                    rows.append((ids.count(" ") + 1, hashlib.sha256(ids.encode()).hexdigest(),
+                                 hashlib.sha256(decoded.encode()).hexdigest()))
             n, digest, text_digest = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.string()),
@@ -137,7 +155,7 @@ def _digests(model: str, end_id: int):
 
 def _encoded(model: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceTokens(model)
+        coder = worker_pieces(model)
         for batch in batches:
             ids = ([int(x) for x in coder.encode_text(t.as_py() or "")[0].split()] + [end_id] for t in batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],

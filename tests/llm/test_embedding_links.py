@@ -44,11 +44,12 @@ def test_odd_vectors_and_copies(spark):
     rng = np.random.default_rng(1)
     a, b = rng.normal(size=8).tolist(), rng.normal(size=8).tolist()
     rows = [(5, a), (3, a), (9, [2 * x for x in a]), (3, a), (6, b), (1, None), (2, [0.0] * 8), (4, [float("nan")] + a[1:]),
-            (7, [None] + a[1:]), (8, [float("inf")] + a[1:]), (10, a[:5]), (11, []), (None, a)]
+            (7, [None] + a[1:]), (8, [float("inf")] + a[1:]), (10, a[:5]), (11, []), (None, a),
+            (12, b[:3]), (14, b[:3]), (13, [3 * x for x in b[:3]])]  # copies of another length are linked, too
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = sorted(map(str, map(tuple, E.link_embeddings(df).collect())))
     alone = [(i, 0, i, True) for i in (1, 2, 4, 6, 7, 8, 10, 11)] + [(None, 0, None, True)]
-    assert got == sorted(map(str, [(5, 3, 3, False), (9, 3, 3, False), (3, 3, 3, True), (3, 3, 3, True)] + alone))
+    assert got == sorted(map(str, [(5, 3, 3, False), (9, 3, 3, False), (3, 3, 3, True), (3, 3, 3, True), (12, 2, 12, True), (13, 2, 12, False), (14, 2, 12, False)] + alone))
     assert E.link_embeddings(df.limit(0)).collect() == []
 
 
@@ -65,3 +66,16 @@ def test_leaders_leave_no_close_codes_apart():
                 groups[k] = groups[i]
     for i in range(len(codes)):
         assert all(j in groups[i] for j in np.flatnonzero(np.bitwise_count(codes ^ codes[i]) <= 12).tolist())
+
+
+def test_one_dense_group_and_many_strangers(spark):
+    """Made-up vectors: 300 around one direction, far enough apart that only some are linked, and 2,000 others."""
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=64) / 8
+    x = np.concatenate([base + rng.normal(size=(300, 64)) * 0.045, rng.normal(size=(2000, 64))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in E.link_embeddings(df).collect()}
+    linked, root = _brute(x)
+    links = np.array([got[i].n_links for i in range(len(x))])
+    assert (links <= linked.sum(1)).all() and links.sum() >= 0.95 * linked.sum() > 1000
+    assert np.mean([got[i].component_id == root[i] for i in range(len(x))]) > 0.99

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import shutil
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -45,15 +46,20 @@ def test_digests_and_ids(spark):
     assert piece_tokens.piece_digests(df.limit(0), _path()).collect() == []
 
 
-def test_a_difference_from_the_library_ends_the_job(spark, monkeypatch):
+def _own_copy(folder):
+    """A model file that no worker has met."""
+    return shutil.copy(_path(), folder)
+
+
+def test_a_difference_from_the_library_ends_the_job(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(piece_tokens.PieceTokens, "merge", lambda self, text: [5])
     with pytest.raises(Exception, match="differ from the library"):
-        piece_tokens.piece_digests(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), _path()).collect()
+        piece_tokens.piece_digests(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), _own_copy(tmp_path)).collect()
 
 
-def test_every_document_is_compared_with_the_library(spark, monkeypatch):
+def test_every_document_is_compared_with_the_library(spark, monkeypatch, tmp_path):
     merge = piece_tokens.PieceTokens.merge
     monkeypatch.setattr(piece_tokens.PieceTokens, "merge", lambda self, text: [5] if "q" in text else merge(self, text))
     docs = spark.createDataFrame([(1, "a b"), (2, "q")], "doc_id long, text string").coalesce(1)
     with pytest.raises(Exception, match="document 2: ids differ"):
-        piece_tokens.piece_digests(docs, _path()).collect()
+        piece_tokens.piece_digests(docs, _own_copy(tmp_path)).collect()
