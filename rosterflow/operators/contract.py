@@ -240,6 +240,48 @@ def table_ddl(contract: TableContract, table: str, location: str | None = None)
     return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet{loc}"
 
 
+@dataclass(frozen=True)
+class DatabaseColumn:
+    """A column of a PostgreSQL table."""
+
+    column_name: str
+    ordinal: int
+    sql_type: str
+    not_null: bool
+    primary_key: bool
+    default_value: str | None
+
+
+def database_columns(contract: TableContract) -> list[DatabaseColumn]:
+    """The columns of the contract's table in a PostgreSQL database. A bigint key numbers rows that come without
+    an id, and key columns are never null."""
+    def sql_type(c: ColumnRule) -> str:
+        if c.spark_type == "string":
+            return f"VARCHAR({c.max_length})" if c.max_length is not None else "TEXT"
+        if c.spark_type == "bigint":
+            return "BIGSERIAL" if c.is_key else "BIGINT"
+        raise ValueError(f"no database type for {c.spark_type} column {c.name}")
+    return [DatabaseColumn(c.name, c.ordinal, sql_type(c), c.required or c.is_key, c.is_key, c.default_value)
+            for c in contract.columns]
+
+
+def database_ddl(contract: TableContract, table: str) -> str:
+    """The PostgreSQL statement that creates the contract's table, with key, required columns, lengths and
+    defaults, and leaves an existing table as it is. Names are quoted, so their case is kept; ``table`` may
+    have a schema before a dot."""
+    def quoted(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    lines = []
+    for c in database_columns(contract):
+        default = "" if c.default_value is None else " DEFAULT '" + c.default_value.replace("'", "''") + "'"
+        lines.append(f"{quoted(c.column_name)} {c.sql_type}{' NOT NULL' if c.not_null else ''}{default}")
+    if contract.key:
+        lines.append(f"PRIMARY KEY ({', '.join(map(quoted, contract.key))})")
+    name = ".".join(map(quoted, table.split(".")))
+    return f"CREATE TABLE IF NOT EXISTS {name} (\n  " + ",\n  ".join(lines) + "\n)"
+
+
 def jdbc_column_types(contract: TableContract) -> str:
     """Column types for a database table created by a JDBC write (``createTableColumnTypes``):
     length-limited string columns become ``VARCHAR(n)``, so the database enforces the limits."""

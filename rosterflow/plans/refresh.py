@@ -19,7 +19,7 @@ from rosterflow.operators import payloads, profiling
 from rosterflow.plans.table_jobs import CATEGORY_COLUMNS, CatalogTable, export_columns, load_records
 from rosterflow.schemas import CATALOG_FIELDS
 from rosterflow.sources.http import Opener, fetch_urls
-from rosterflow.sources.jdbc import JdbcTarget
+from rosterflow.sources.jdbc import JdbcTarget, run_statement
 from rosterflow.sources.json_files import write_json_lines
 from rosterflow.sources.tables import read_written, write_table
 
@@ -107,7 +107,9 @@ def daily_refresh(spark: SparkSession, endpoints: DataFrame, rules: DataFrame, w
     fetched = fetch_endpoints(endpoints, work_dir, timeout, allow_file, opener, run_id)
     records = land_fetched(fetched, work_dir)
     if isinstance(target, CatalogTable):
-        R.create_table(spark, contract, target.name, target.location)
+        R.create_table(spark, contract, target.name, f"{target.location}/empty")
+    else:
+        run_statement(spark, target, R.database_ddl(contract, target.table))
     write_table(check_records(records, contract, ["source_id"] if key_scope is None else key_scope), f"{work_dir}/violations")
     violations = spark.read.parquet(f"{work_dir}/violations")
     loaded = violations.limit(1).count() == 0

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import contract as R
-from rosterflow.schemas import ENTRY_KEY
+from rosterflow.operators.snapshots import distinct_records
+from rosterflow.schemas import CATALOG_FIELDS, ENTRY_KEY, SNAPSHOT_KEY
 from rosterflow.session import new_work_dir
 from rosterflow.sources.tables import read_table, read_written, write_table
 
@@ -29,6 +30,60 @@ def catalog_contract(spark: SparkSession, data_dir: str) -> R.TableContract:
     return R.read_contract(read_table(spark, data_dir, "column_rules"), CATALOG_CONTRACT)
 
 
+def database_table_definition(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the statement that creates the catalog table in a PostgreSQL database, and list the columns it defines."""
+    contract = catalog_contract(spark, data_dir)
+    path = out_dir or new_work_dir(spark, "database_table_definition")
+    spark.createDataFrame([(R.database_ddl(contract, CATALOG_CONTRACT),)], "value string").coalesce(1).write.text(path)
+    return spark.createDataFrame(R.database_columns(contract), "column_name string, ordinal int, sql_type string, "
+                                 "not_null boolean, primary_key boolean, default_value string")
+
+
+DATABASE_TABLE_DEFINITION_SQL = """
+SELECT column_name, ordinal,
+       CASE WHEN spark_type = 'bigint' THEN CASE WHEN is_key THEN 'BIGSERIAL' ELSE 'BIGINT' END
+            WHEN max_length IS NULL THEN 'TEXT' ELSE 'VARCHAR(' || max_length || ')' END AS sql_type,
+       required OR is_key AS not_null, is_key AS primary_key, default_value
+FROM column_rules WHERE contract = 'character_catalog'
+"""
+
+
+def publish_sound_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every endpoint's latest snapshot that keeps all table rules.
+
+    One row that breaks a rule refuses its whole snapshot. Refused snapshots are written to ``<out_dir>/refused``
+    with the rules they break. ``refused`` counts an endpoint's snapshots after the published one.
+    """
+    path = out_dir or new_work_dir(spark, "publish_sound_snapshots")
+    contract = catalog_contract(spark, data_dir)
+    rows = distinct_records(_entries(spark, data_dir), CATALOG_FIELDS)
+    broken = R.row_reasons(rows, contract, include_key=True).select(*SNAPSHOT_KEY, F.explode_outer("reasons").alias("rule"))
+    write_table(broken.groupBy(*SNAPSHOT_KEY).agg(F.array_sort(F.collect_set("rule")).alias("rules")), f"{path}/snapshots")
+    snapshots = spark.read.parquet(f"{path}/snapshots")
+    write_table(snapshots.where(F.size("rules") > 0), f"{path}/refused")
+    sound_day = F.max(F.when(F.size("rules") == 0, F.col("snapshot_day")))
+    days = snapshots.groupBy("source_id").agg(sound_day.alias("sound_day"), F.sort_array(F.collect_list("snapshot_day")).alias("days"))
+    published = days.where("sound_day is not null").select(
+        "source_id", F.col("sound_day").alias("snapshot_day"),
+        F.size(F.filter("days", lambda day: day > F.col("sound_day"))).cast("bigint").alias("refused"))
+    write_table(rows.join(published, SNAPSHOT_KEY), f"{path}/catalog")
+    return read_written(spark, f"{path}/catalog", [*ENTRY_KEY, *CATALOG_FIELDS, "refused"])
+
+
+PUBLISH_SOUND_SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT DISTINCT * EXCLUDE (ingested_at) FROM catalog_entries),
+s AS (SELECT source_id, snapshot_day,
+             bool_and(id IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in _REQUIRED)}
+                      AND {' AND '.join(f"coalesce(length(rtrim({c}, ' ')), 0) <= {n}" for c, n in _LIMITS.items())})
+             AND count(id) = count(DISTINCT id) AS sound
+      FROM r GROUP BY source_id, snapshot_day),
+p AS (SELECT source_id, max(snapshot_day) FILTER (sound) AS day FROM s GROUP BY source_id),
+n AS (SELECT p.source_id, p.day, count(s.snapshot_day) AS refused
+      FROM p LEFT JOIN s ON s.source_id = p.source_id AND s.snapshot_day > p.day WHERE p.day IS NOT NULL GROUP BY ALL)
+SELECT r.*, refused FROM r JOIN n ON r.source_id = n.source_id AND r.snapshot_day = n.day
+"""
+
+
 def apply_field_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give ``free`` and ``new`` (every column with a declared default) their default where null."""
     contract = catalog_contract(spark, data_dir)
