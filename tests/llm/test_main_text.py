@@ -16,6 +16,7 @@ from rosterflow.llm import main_text
     ("<body class='has-sidebar'><p>x", "x"), ("<div class='with-sidebar'><p>long text</p><div class=sidebar>s</div></div>", "long text"),
     ("<div class='content with-sidebar'><article><p>x</article><div class=sidebar>more text</div></div>", "x"),
     ("<article class='comments-open'><p>x</article><div id=comments><article>longer</article></div>", "x"),
+    ("<header>site</header><article><header><h1>T</h1><nav>n</nav></header><p>x</article>", "T\nx"),
     ("&#x41;&#66;&eacute;&copy;", "ABé©"),
 ])
 def test_single_pages(html, text):
@@ -67,3 +68,27 @@ def test_headline_and_lead_beside_the_content_are_kept():
              for i, c in enumerate("abcdefg")]
     wrapper = main_text.induce(pages)
     assert [main_text.extract(x, wrapper) for x in pages] == [f"{ord(c)}\nLead {c}\n{c * 900}" for c in "abcdefg"]
+
+
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    """Made-up pages in two layouts, each with a line of its own on all pages that no name gives away."""
+    rows, want = [], {}
+    for i in range(40):
+        text = f"article {i} of many"
+        html = (f"<body><div class=top><p>Our slogan</p></div><div class=story><p>{text}</p></div>" if i % 8 else
+                f"<body><section class=live><p>Live now: all we know</p><p>{text}</p></section>")
+        rows.append((i, "http://a.example/", html))
+        want[i] = text
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want
+
+
+def test_templates_are_learned_from_long_pages(spark):
+    rng, rows, want = random.Random(5), [], {}
+    for i in range(6):
+        lines = [f"{rng.random()} line" for _ in range(12_000)]
+        rows.append((i, "http://a.example/", "<body><div><p>Our slogan</p>" + "".join(f"<p>{x}</p>" for x in lines) + "</div>"))
+        want[i] = "\n".join(lines)
+    assert min(len(r[2]) for r in rows) > 200_000
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want
