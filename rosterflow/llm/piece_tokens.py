@@ -49,6 +49,7 @@ class PieceTokens:
             else:
                 self.scores[piece], self.ids[piece] = own.get_score(i), i
                 self.text.append(piece.replace(SPACE, " "))
+        self.byte_ids = frozenset(self.bytes.values())
         self.joined = {a + b for piece in self.ids for a, b in pairwise(piece)}
         if any(x[1] == SPACE != x[0] or "\n" in x for x in self.joined) or len(self.bytes) != 256:
             raise ValueError("only vocabularies with byte pieces and without pieces across words are supported")
@@ -93,14 +94,18 @@ class PieceTokens:
         if (found := self.older.get(part)) is not None:
             self.known[part] = found
             return found
-        cuts = [0, *(i + 1 for i, (a, b) in enumerate(pairwise(part)) if a + b not in self.joined), len(part)]
+        cuts = [0, len(part)]
+        if not part[1:].isalpha():  # cutting is only worth it where signs and digits stand between words
+            cuts[1:1] = (i + 1 for i, (a, b) in enumerate(pairwise(part)) if a + b not in self.joined)
         ids, text = "", ""
         for a, b in pairwise(cuts):
             piece = part[a:b]
             found = self.known.get(piece) or self.older.get(piece)
             if found is None:
                 own = self.merge(piece)
-                found = self.known[piece] = "".join(f"{i} " for i in own), self.decode(own)
+                plain = self.byte_ids.isdisjoint(own)
+                found = self.known[piece] = ("".join([f"{i} " for i in own]),
+                                             piece.replace(SPACE, " ") if plain else self.decode(own))
             ids, text = ids + found[0], text + found[1]
         self.known[part] = ids, text
         return ids, text
