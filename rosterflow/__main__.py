@@ -14,11 +14,12 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from rosterflow.plans import (catalog_reports, estimates, fetch_reports, lineage, payload_reports, stream_jobs,
+from rosterflow.plans import (catalog_reports, estimates, fetch_reports, history_jobs, lineage, payload_reports, stream_jobs,
                               table_jobs, table_rules)
 from rosterflow.session import build_session
 
-_MODULES = (catalog_reports, estimates, fetch_reports, lineage, payload_reports, stream_jobs, table_jobs, table_rules)
+_MODULES = (catalog_reports, estimates, fetch_reports, history_jobs, lineage, payload_reports, stream_jobs, table_jobs,
+            table_rules)
 
 
 def jobs() -> dict:
