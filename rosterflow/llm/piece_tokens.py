@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-MAX_PARTS = 250_000
+MAX_PARTS = 500_000
 COMPARED_TEXTS = 100  # are given to the library at a time
 PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
