@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-MAX_PARTS = 500_000
+MAX_PARTS = 250_000
 COMPARED_TEXTS = 100  # are given to the library at a time
 PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -95,7 +95,9 @@ class PieceTokens:
             self.known[part] = found
             return found
         cuts = [0, len(part)]
-        if not part[1:].isalpha():  # cutting is only worth it where signs and digits stand between words
+        if part[1:-1].isalpha() and part[-2:] not in self.joined:  # most often a word before a comma or full stop
+            cuts.insert(1, len(part) - 1)
+        elif not part[1:].isalpha():  # cutting is only worth it where signs and digits stand between words
             cuts[1:1] = (i + 1 for i, (a, b) in enumerate(pairwise(part)) if a + b not in self.joined)
         ids, text = "", ""
         for a, b in pairwise(cuts):
