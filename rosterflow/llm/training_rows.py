@@ -1,20 +1,31 @@
-"""Bounded samples of labelled documents for training classifiers."""
-
-from __future__ import annotations
+"""Labelled documents for training classifiers."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.bloom import filter_of
+
 
 def fold(col: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(col).cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """(text, lang, label) of at most ``per_class`` labelled documents with each label, in hash order."""
-    labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).distinct()
-    some = [labels.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
-    chosen = F.broadcast(some[0].union(some[1]))  # at most 2 * per_class rows
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
-            .join(chosen, "doc_id").select("text", "lang", "label"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """(doc_id, text, lang, label) of every document with a label, and the number of labels.
+
+    A document with both labels comes with each. Only texts that a filter takes for labelled ones are shuffled.
+    """
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+    known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
+    count = known.count()
+    ids = filter_of(known.select(F.xxhash64("doc_id").alias("hash")), count)
+
+    @F.pandas_udf("boolean")
+    def labelled(hashes: pd.Series) -> pd.Series:
+        return pd.Series(ids.has(hashes.to_numpy().view(np.uint64)))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").where(labelled(F.xxhash64("doc_id")))
+    return texts.join(known, "doc_id").select("doc_id", "text", "lang", "label"), count

@@ -73,3 +73,18 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert [(r.score, r.toxic) for r in toxicity.score_toxicity(docs, labels, ["doc_id"]).collect()] == [(0.0, False)] * 2
     assert toxicity.score_toxicity(docs.limit(0), labels, ["doc_id"]).collect() == []
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    """Copies of the network are trained on all shards, and each text counts once."""
+    rows, labels = _corpus(700, 2)
+    seen, learn = [], toxicity._summed
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 100)
+    monkeypatch.setattr(toxicity, "_summed", lambda *args: seen.append(learn(*args)) or seen[-1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    scored = toxicity.score_toxicity(docs, known, ["doc_id"]).collect()
+    held = docs.where("pmod(xxhash64(doc_id, 1), 5) = 0").count()
+    assert seen[0][-1].sum() == 700 - held and seen[0][-1][1] > 0
+    truth = {x[0]: x[2] for x in labels}
+    assert sum((r.score >= 0.7) == truth[r.doc_id] for r in scored) >= 0.95 * 700
