@@ -20,24 +20,26 @@ def character_versions(entries: DataFrame, fields: list[str] = STRING_FIELDS) ->
     run is still going on. If several rows of a snapshot carry the id, the first in the array counts. Rows
     without an id only tell that there was a snapshot.
 
-    Records are shuffled once, by character; the windows run over one character's days. The list of a source's days
-    joins by source and has one row for each.
+    Records are shuffled once, by character, together with the place of each of its days among the source's days. No
+    task gets a whole source, and the windows run over one character's days.
     """
-    days = entries.groupBy("source_id").agg(F.array_sort(F.collect_set("snapshot_day")).alias("days"))
-    first = (entries.where("id is not null").select(*SNAPSHOT_KEY, "element_pos", "id", *fields)
-             .repartition("source_id", "id").groupBy("source_id", "id", "snapshot_day")
-             .agg(F.min_by(F.struct(*fields), "element_pos").alias("record")))
+    in_order = Window.partitionBy("source_id").orderBy("snapshot_day")
+    days = entries.select(*SNAPSHOT_KEY).distinct().select(
+        *SNAPSHOT_KEY, F.row_number().over(in_order).alias("number"), F.lead("snapshot_day").over(in_order).alias("next_day"))
+    known = entries.where("id is not null")
+    places = known.select(*SNAPSHOT_KEY, "id").distinct().join(days, SNAPSHOT_KEY)
+    records = known.select(*SNAPSHOT_KEY, "id", "element_pos", F.struct(*fields).alias("record"))
+    rows = (records.unionByName(places, allowMissingColumns=True).repartition("source_id", "id")
+            .groupBy("source_id", "id", "snapshot_day")
+            .agg(F.min_by("record", "element_pos").alias("record"), F.max("number").alias("number"), F.max("next_day").alias("next_day")))
     days_of = Window.partitionBy("source_id", "id").orderBy("snapshot_day")
-    numbered = (first.join(days, "source_id")
-                .withColumn("number", F.array_position("days", F.col("snapshot_day")))
-                .withColumn("next_day", F.get("days", F.col("number").cast("int"))).drop("days"))
+    all_days = days_of.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     goes_on = (F.lag("number").over(days_of) == F.col("number") - 1) & F.lag("record").over(days_of).eqNullSafe(F.col("record"))
-    runs = numbered.withColumn("opens", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
-    runs = runs.withColumn("run", F.sum("opens").over(days_of))
-    return (runs.groupBy("source_id", "id", "run")
-            .agg(F.min("snapshot_day").alias("valid_from"), F.max_by("next_day", "number").alias("valid_to"),
-                 F.min_by("record", "number").alias("record"))
-            .select("source_id", "id", "valid_from", "valid_to", "record.*"))
+    opening = rows.select("*", F.coalesce(goes_on, F.lit(False)).alias("goes_on"), F.lag("next_day").over(days_of).alias("ended"),
+                          F.last("next_day").over(all_days).alias("end")).where(~F.col("goes_on"))
+    # A run ends where the row before the next run says, and the last one where the character's last row says.
+    return opening.select("source_id", "id", F.col("snapshot_day").alias("valid_from"),
+                          F.coalesce(F.lead("ended").over(days_of), "end").alias("valid_to"), "record.*")
 
 
 def catalog_on(versions: DataFrame, day) -> DataFrame:

@@ -122,3 +122,10 @@ def test_backfill_adds_missing_days_once(spark, request, folder):
     assert not before - after and (after - before).total() == want.total()
     assert H.backfill_missing_snapshots(spark, data_dir, history).count() == 0
     assert _as_counter(spark.read.schema(ENTRY_SCHEMA).parquet(history)) == after
+
+
+def test_records_are_not_joined_by_source(spark, sf0001):
+    """Whole records meet their source's days by character, so that no task gets all records of a source."""
+    found = V.character_versions(spark.read.parquet(f"{sf0001}/catalog_entries.parquet"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and plan.index("Union") < plan.index("Join")
