@@ -186,6 +186,31 @@ def bad_key_flag(df: DataFrame, contract: TableContract, scope: list[str] = SNAP
     return joined.withColumn("_key_bad", ~not_null | F.coalesce(F.col("_shared"), F.lit(False))).drop("_shared")
 
 
+def _value_rules(contract: TableContract) -> dict[str, Column]:
+    """Whether a row breaks each rule about a single value."""
+    return ({f"required:{c}": F.col(c).isNull() for c in contract.required}
+            | {f"max_length:{c}": rule_length(F.col(c)) > n for c, n in contract.max_lengths.items()})
+
+
+def snapshot_rules(df: DataFrame, contract: TableContract, record: list[str], scope: list[str] = SNAPSHOT_KEY) -> DataFrame:
+    """Each scope with ``rules``, the sorted rules that any of its rows breaks ([] if none).
+
+    Rows equal in the columns ``record`` are copies and count once. Only the key, a hash of the record and one flag for
+    each rule are shuffled.
+    """
+    rules = _value_rules(contract)
+    flags = [f"_rule_{i}" for i in range(len(rules))]
+    whole = F.xxhash64(*(F.col(c).isNull() for c in record), *record)
+    keys = (df.select(*scope, *contract.key, whole.alias("_record"), *(b.alias(f) for f, b in zip(flags, rules.values())))
+            .groupBy(*scope, *contract.key)
+            .agg((F.min("_record") != F.max("_record")).alias("_shared"), *(F.bool_or(f).alias(f) for f in flags)))
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in contract.key], F.lit(False))
+    found = keys.groupBy(*scope).agg(F.bool_or(null_key | F.col("_shared")).alias("_key_bad"), *(F.bool_or(f).alias(f) for f in flags))
+    items = [F.when(F.col(f), F.lit(rule)) for f, rule in zip(flags, rules)]
+    items.append(F.when(F.col("_key_bad"), F.lit("primary_key:" + ",".join(contract.key))))
+    return found.select(*scope, F.array_sort(F.array_compact(F.array(*items))).alias("rules"))
+
+
 def row_reasons(df: DataFrame, contract: TableContract, include_key: bool = True,
                 scope: list[str] = SNAPSHOT_KEY) -> DataFrame:
     """``df`` with ``reasons``: the sorted distinct rule strings each row breaks ([] if none).
@@ -193,9 +218,7 @@ def row_reasons(df: DataFrame, contract: TableContract, include_key: bool = True
     Rules: ``required:<column>``, ``max_length:<column>`` and, with ``include_key``,
     ``primary_key:<key>``.
     """
-    items = [F.when(F.col(c).isNull(), F.lit(f"required:{c}")) for c in contract.required]
-    items += [F.when(rule_length(F.col(c)) > n, F.lit(f"max_length:{c}"))
-              for c, n in contract.max_lengths.items()]
+    items = [F.when(broken, F.lit(rule)) for rule, broken in _value_rules(contract).items()]
     base = df
     if include_key:
         base = bad_key_flag(df, contract, scope)

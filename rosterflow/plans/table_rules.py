@@ -56,9 +56,8 @@ def publish_sound_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     path = out_dir or new_work_dir(spark, "publish_sound_snapshots")
     contract = catalog_contract(spark, data_dir)
-    rows = distinct_records(_entries(spark, data_dir), CATALOG_FIELDS)
-    broken = R.row_reasons(rows, contract, include_key=True).select(*SNAPSHOT_KEY, F.explode_outer("reasons").alias("rule"))
-    write_table(broken.groupBy(*SNAPSHOT_KEY).agg(F.array_sort(F.collect_set("rule")).alias("rules")), f"{path}/snapshots")
+    entries = _entries(spark, data_dir)
+    write_table(R.snapshot_rules(entries, contract, [*ENTRY_KEY, *CATALOG_FIELDS]), f"{path}/snapshots")
     snapshots = spark.read.parquet(f"{path}/snapshots")
     write_table(snapshots.where(F.size("rules") > 0), f"{path}/refused")
     sound_day = F.max(F.when(F.size("rules") == 0, F.col("snapshot_day")))
@@ -66,6 +65,8 @@ def publish_sound_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     published = days.where("sound_day is not null").select(
         "source_id", F.col("sound_day").alias("snapshot_day"),
         F.size(F.filter("days", lambda day: day > F.col("sound_day"))).cast("bigint").alias("refused"))
+    # Copies are removed from the published rows only.
+    rows = distinct_records(entries.join(published.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi"), CATALOG_FIELDS)
     write_table(rows.join(published, SNAPSHOT_KEY), f"{path}/catalog")
     return read_written(spark, f"{path}/catalog", [*ENTRY_KEY, *CATALOG_FIELDS, "refused"])
 

@@ -96,3 +96,13 @@ def test_jdbc_column_types_follow_rules(spark, sf0001):
     types = R.jdbc_column_types(catalog_contract(spark, sf0001))
     assert "name VARCHAR(255)" in types and "card VARCHAR(2048)" in types and "free VARCHAR(1)" in types
     assert "title" not in types and "id " not in types
+
+
+def test_snapshot_rules_count_copies_once(spark):
+    rule = dict(spark_type="string", default_value=None, label="")
+    contract = R.TableContract("t", (R.ColumnRule("id", 1, required=False, max_length=None, is_key=True, **rule),
+                                     R.ColumnRule("name", 2, required=True, max_length=2, is_key=False, **rule)))
+    rows = [(1, 1, 0, 7, "a"), (1, 1, 0, 7, "a"), (1, 2, 0, 7, "a"), (1, 2, 1, 7, "a"), (1, 3, 0, 7, None), (1, 3, 1, 8, "abc")]
+    df = spark.createDataFrame(rows, "source_id long, snapshot_day int, element_pos int, id long, name string")
+    got = {r.snapshot_day: r.rules for r in R.snapshot_rules(df, contract, df.columns).collect()}
+    assert got == {1: [], 2: ["primary_key:id"], 3: ["max_length:name", "required:name"]}
