@@ -82,6 +82,15 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
+def staged_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """``df`` written to its batch's partition and read back, so that several outputs share one computation.
+
+    Each output reads only its columns, in splits of bounded size.
+    """
+    write_batch(df, path, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(_batch_partition(path, batch_id))
+
+
 def upsert_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that logs each batch's updated rows under its batch id."""
     def write(df: DataFrame, batch_id: int) -> None:
@@ -165,7 +174,7 @@ def responses_to_table(stream: DataFrame, table_path: str, quarantine_path: str,
     """Parse arriving response bodies and append their good records to the landing table; bad
     elements and unusable bodies are appended to the quarantine table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = payloads.parse_with_reasons(batch, ["response_id", "source_id"]).persist()
+        parsed = staged_batch(payloads.parse_with_reasons(batch, ["response_id", "source_id"]), f"{quarantine_path}_staged", batch_id)
         elements = parsed.where(F.col("element_pos").isNotNull())
         write_batch(elements.where(~F.col("bad")).select(*columns), table_path, batch_id)
         bad = elements.where(F.col("bad")).select("response_id", "source_id", "element_pos",
@@ -173,7 +182,6 @@ def responses_to_table(stream: DataFrame, table_path: str, quarantine_path: str,
         unusable = parsed.where(F.col("reason").isin("status", "empty", "malformed")).select(
             "response_id", "source_id", "element_pos", "reason", F.col("body").alias("raw"))
         write_batch(bad.unionByName(unusable), quarantine_path, batch_id)
-        parsed.unpersist()
     run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
@@ -182,8 +190,7 @@ def rule_violations(stream: DataFrame, contract: R.TableContract, clean_path: st
     """Check required fields and lengths on arriving records; clean rows go to ``clean_path``,
     violating rows with their reasons to ``quarantine_path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = R.row_reasons(batch, contract, include_key=False).persist()
+        checked = staged_batch(R.row_reasons(batch, contract, include_key=False), f"{quarantine_path}_staged", batch_id)
         write_batch(checked.where(F.size("reasons") == 0).drop("reasons"), clean_path, batch_id)
         write_batch(checked.where(F.size("reasons") > 0).select(*keep, "reasons"), quarantine_path, batch_id)
-        checked.unpersist()
     run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))

@@ -86,3 +86,11 @@ def test_hourly_windows_are_finalized_once(spark, sf001):
     assert final.count() > 0
     assert final.groupBy("source_id", "window_start").count().where("count > 1").count() == 0
     assert result.groupBy("source_id", "window_start").count().where("count > 1").count() == 0
+
+
+def test_staged_batch_is_read_from_files(spark, tmp_path):
+    from rosterflow.streaming.jobs import staged_batch
+
+    for _ in range(2):  # a replay replaces the batch
+        staged = staged_batch(spark.range(5), str(tmp_path), 3)
+        assert staged.count() == 5 and "batch_id=3" in staged.inputFiles()[0]
