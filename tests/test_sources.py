@@ -112,3 +112,12 @@ def test_value_filter_reaches_parquet_scan(spark, sf001):
     df = spark.read.parquet(f"{sf001}/catalog_entries.parquet").where(F.col("source_id") == 1).select("id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_id), EqualTo(source_id,1)]" in plan
+
+
+def test_landing_folder_is_parsed_in_one_pass(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text('[{"id": 1}, {"id": "bad"}]')
+    (tmp_path / "in" / "b.json").write_text('[{"id": 5, "name"')
+    records, problems = read_landing_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(os.listdir(tmp_path / "out")) == ["parsed", "problems"]
+    assert records.count() == 1 and sorted(r.problem for r in problems.collect()) == ["bad_element", "unreadable"]
