@@ -22,6 +22,9 @@ from rosterflow.functions.text import rule_length
 from rosterflow.schemas import SNAPSHOT_KEY
 from rosterflow.session import checkpoint_root
 
+# Bits of the broadcast bitmap of shared keys. When many are set, more rows are joined, with the same result.
+KEY_BITS = 1 << 25
+
 
 @dataclass(frozen=True)
 class ColumnRule:
@@ -175,15 +178,22 @@ def check_primary_key(df: DataFrame, contract: TableContract,
 def bad_key_flag(df: DataFrame, contract: TableContract, scope: list[str] = SNAPSHOT_KEY) -> DataFrame:
     """``df`` with a boolean ``_key_bad``: the key is null or shared within its scope.
 
-    Duplicated keys are found by a partially aggregated count and joined back on the key; null
-    keys need no join. AQE splits the join if one key is hot.
+    Shared keys are found by a partially aggregated count. A broadcast bitmap of their hashes picks the rows that may
+    hold one, and only those are joined with the shared keys; all other rows stay where they are.
     """
     key = contract.key
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    shared = (df.where(not_null).groupBy(*scope, *key).agg(F.count(F.lit(1)).alias("_c"))
+    shared = (df.dropna(subset=[*scope, *key]).groupBy(*scope, *key).agg(F.count(F.lit(1)).alias("_c"))
               .where(F.col("_c") > 1).select(*scope, *key, F.lit(True).alias("_shared")))
-    joined = df.join(shared, [*scope, *key], "left")
-    return joined.withColumn("_key_bad", ~not_null | F.coalesce(F.col("_shared"), F.lit(False))).drop("_shared")
+    place = F.pmod(F.xxhash64(*scope, *key), F.lit(KEY_BITS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    bitmap = shared.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    # At most KEY_BITS / 64 rows, however many keys are shared.
+    marked = df.withColumn("_word", F.when(not_null, word)).join(F.broadcast(bitmap), "_word", "left")
+    maybe = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    alone = marked.where(~maybe).select(*df.columns, (~not_null).alias("_key_bad"))
+    met = marked.where(maybe).select(*df.columns).join(shared, [*scope, *key], "left")
+    return alone.union(met.select(*df.columns, F.coalesce("_shared", F.lit(False)).alias("_key_bad")))
 
 
 def _value_rules(contract: TableContract) -> dict[str, Column]:

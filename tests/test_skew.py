@@ -57,6 +57,22 @@ def test_counts_latest_snapshot_and_keys_under_skew(spark, sf0001):
     assert keys == {k: c for k, c in per_key.items() if c > 1}
 
 
+def test_only_rows_that_may_share_an_id_are_moved(spark, sf0001):
+    """Even when no side of a join is small enough to broadcast."""
+    df = spark.range(4000, numPartitions=4).select(
+        F.lit(1).alias("source_id"), F.lit("2026-03-01").cast("date").alias("snapshot_day"), F.spark_partition_id().alias("part"),
+        F.when(F.col("id") % 1000 == 999, F.lit(None)).when(F.col("id") % 100 == 0, F.lit(0)).otherwise(F.col("id")).alias("id"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = R.bad_key_flag(df, catalog_contract(spark, sf0001))
+        got = flagged.withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert Counter((r.id, r._key_bad) for r in got if r._key_bad) == {(0, True): 40, (None, True): 4}
+    assert len(got) == 4000 and sum(r.part != r.now for r in got if r.id != 0) < 10
+
+
 def test_identity_clusters_with_a_hub_name(spark):
     rows = _rows()
     df = _frame(spark, rows)
