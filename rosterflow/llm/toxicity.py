@@ -265,17 +265,15 @@ def _logit_counts(rows: DataFrame, net: TextFilters) -> DataFrame:
             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("others")))
 
 
-def train(rows: DataFrame, count: int, least_positives: int = 20) -> tuple[TextFilters | None, dict[str | None, float]]:
-    """Fit on all ``rows`` (doc_id, text, lang, label), about ``count``. A fifth of them is kept to move the scores so that 0.7 is
-    the best cut over all languages, and to set the threshold of each language with enough toxic rows; under None
+def train(rows: DataFrame, least_positives: int = 20) -> tuple[TextFilters | None, dict[str | None, float]]:
+    """Fit on all ``rows`` (shard, doc_id, text, lang, label), whose shards are each whole in one partition. A fifth of the rows
+    is kept to move the scores so that 0.7 is the best cut over all languages, and to set the threshold of each language with enough toxic rows; under None
     is the one for all others. Without rows of both labels there is no network, and nothing counts as toxic."""
     spark, work = rows.sparkSession, new_work_dir(rows.sparkSession, "toxicity")
-    shards = 1 + count // SHARD_TEXTS
     place = F.xxhash64("doc_id")
-    dealt = rows.select(F.pmod(place, F.lit(shards)).cast("int").alias("shard"), "lang", "label", "text", place.alias("place"),
+    dealt = rows.select("shard", "lang", "label", "text", place.alias("place"),
                         (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("held"))
-    # More partitions than shards, as some get none and others several.
-    (dealt.repartition(4 * shards, "shard").sortWithinPartitions("shard", "place", F.xxhash64("text"), "label")
+    (dealt.sortWithinPartitions("shard", "place", F.xxhash64("text"), "label")
      .mapInArrow(_bucket_rows, "shard int, lang string, label int, held boolean, ids binary").write.parquet(f"{work}/shards"))
     known = spark.read.parquet(f"{work}/shards")
     learned, held = known.where(~F.col("held")), known.where("held")
@@ -334,7 +332,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataF
     (score at least the threshold). All labelled rows are learned from.
     Null and empty texts get the score of a text in which no filter answers. Repeated rows are kept.
     """
-    net, thresholds = train(*labelled_texts(docs, labels, "toxic"))
+    net, thresholds = train(labelled_texts(docs, labels, "toxic", SHARD_TEXTS))
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     return (docs.select(*keep, F.col("text").alias("_text"), F.col("lang").alias("_lang"))
             .mapInArrow(_scores(net, thresholds), f"{kinds}, score double, threshold double, toxic boolean"))

@@ -88,3 +88,20 @@ def test_every_labelled_text_is_learned_from(spark, monkeypatch):
     assert seen[0][-1].sum() == 700 - held and seen[0][-1][1] > 0
     truth = {x[0]: x[2] for x in labels}
     assert sum((r.score >= 0.7) == truth[r.doc_id] for r in scored) >= 0.95 * 700
+
+
+def test_labelled_texts_meet_their_labels_in_whole_shards(spark):
+    from pyspark.sql import functions as F
+
+    from rosterflow.llm.training_rows import labelled_texts
+
+    rows = [(i, f"text {i}", "en") for i in range(300)] + [(4, "text 4", "en"), (5, None, None), (None, "x", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    labels = [(i, i % 2) for i in range(200)] + [(7, 0), (8, None), (9, 1), (999, 1), (None, 1)]
+    got = labelled_texts(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), "toxic", 20)
+    got = got.withColumn("partition", F.spark_partition_id()).collect()
+    known = {x for x in labels if None not in x}
+    want = [(i, text, lang, y) for i, text, lang in rows for j, y in known if i == j]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.text, r.lang, r.label)) for r in got)
+    places = {(r.shard, r.partition) for r in got}
+    assert len(places) == len({shard for shard, _ in places}) == 11
