@@ -3,6 +3,7 @@ import os
 import random
 import shutil
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -63,3 +64,34 @@ def test_every_document_is_compared_with_the_library(spark, monkeypatch, tmp_pat
     docs = spark.createDataFrame([(1, "a b"), (2, "q")], "doc_id long, text string").coalesce(1)
     with pytest.raises(Exception, match="document 2: ids differ"):
         piece_tokens.piece_digests(docs, _own_copy(tmp_path)).collect()
+
+
+def _many_words():
+    """Made-up texts of many different words, some of them long or with rare characters."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeinorstTH.,é1日㍿👩", [9] * 10 + [2] * 7, k=rng.randrange(1, 16))) for _ in range(3000)]
+    return [" ".join(rng.choices(words, k=50)) for _ in range(200)], ["ab" * 40, "日㍿" * 30, "x" * 48, "y" * 49, "a.b/c-d_1," * 20 + "é日"]
+
+
+def test_many_words_are_encoded_side_by_side(monkeypatch):
+    library, own = SentencePieceProcessor(model_file=_path()), piece_tokens.PieceTokens(_path(), max_parts=1000)
+    short, long = _many_words()
+    merge, single = piece_tokens.PieceTokens.merge, []
+    monkeypatch.setattr(piece_tokens.PieceTokens, "merge", lambda self, text: single.append(text) or merge(self, text))
+    texts = [*short, *long, *ODD, *_texts()]
+    found = list(own.encode_texts(texts))
+    assert len(found) == len(texts)
+    for text, (ids, decimals, decoded) in zip(texts, found):
+        want = library.encode(text)
+        assert ids.tolist() == want, repr(text)
+        assert decimals.decode() == " ".join(map(str, want)), repr(text)
+        assert decoded.decode() == library.decode(want), repr(text)
+    assert len(single) < piece_tokens.FEW_PARTS + 20
+
+
+def test_texts_handled_together_are_bounded_and_whole(monkeypatch):
+    monkeypatch.setattr(piece_tokens, "TOGETHER", 5)
+    texts = ["abc", None, "de", "f", "a text longer than that", "", "g"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts, pa.string())], ["doc_id", "text"])
+    found = [(docs.to_pylist(), some) for docs, some in piece_tokens._together(batch)]
+    assert found == [([0, 1, 2], ["abc", "", "de"]), ([3], ["f"]), ([4], [texts[4]]), ([5, 6], ["", "g"])]
